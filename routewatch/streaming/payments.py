@@ -99,28 +99,34 @@ _CHANGES = T.StructType([
 ])
 
 
-def _none(v):
-    return None if pd.isna(v) else v
+def _scalar(v):
+    """A pandas cell as a plain Python value (None for missing)."""
+    if v is None or v is pd.NA or (isinstance(v, float) and v != v):
+        return None
+    return v.item() if hasattr(v, "item") else v
+
+
+_CHANGE_COLUMNS = [f.name for f in _CHANGES.fields]
 
 
 def _latest_change(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per txn_id: emit (previous, new) when the batch holds a later version than the state."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    row = pdf.loc[pdf["ingested_us"].idxmax()]
+    frames = list(batches)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    stamps = pdf["ingested_us"].to_numpy()
+    i = int(stamps.argmax())
+    new_us = int(stamps[i])
     if state.exists:
         prev = state.get
-        if int(row["ingested_us"]) <= prev[0]:
+        if new_us <= prev[0]:
             return
     else:
         prev = (None, False, None, None, None)
-    new = (int(row["ingested_us"]), bool(row["valid"]), _none(row["step"]), _none(row["type"]),
-           _none(row["amount"]))
+    new = (new_us, bool(pdf["valid"].iat[i]), _scalar(pdf["step"].iat[i]), _scalar(pdf["type"].iat[i]),
+           _scalar(pdf["amount"].iat[i]))
     state.update(new)
-    yield pd.DataFrame([{
-        "txn_id": int(key[0]),
-        "prev_valid": bool(prev[1]), "prev_step": prev[2], "prev_type": prev[3], "prev_amount": prev[4],
-        "new_valid": new[1], "new_step": new[2], "new_type": new[3], "new_amount": new[4],
-    }]).astype({"prev_step": "Int64", "new_step": "Int64"})
+    values = [int(key[0]), bool(prev[1]), prev[2], prev[3], prev[4], new[1], new[2], new[3], new[4]]
+    yield pd.DataFrame([values], columns=_CHANGE_COLUMNS, dtype=object)
 
 
 def latest_changes(stream: DataFrame) -> DataFrame:
