@@ -56,26 +56,30 @@ def hourly_volume(tx: DataFrame) -> DataFrame:
 
 
 _BOX = T.StructType([
-    T.StructField("g", T.StringType()), T.StructField("n", T.LongType()),
+    T.StructField("_grp", T.StringType()), T.StructField("n", T.LongType()),
     T.StructField("q1", T.DoubleType()), T.StructField("median", T.DoubleType()),
     T.StructField("q3", T.DoubleType()),
 ])
 
 
 def _whiskers(df: DataFrame, group: str, value: str, quartiles: DataFrame) -> DataFrame:
-    """Whiskers at the furthest values within 1.5 IQR of the quartiles, and outlier counts."""
-    q = quartiles.withColumn("iqr", F.col("q3") - F.col("q1")).withColumn(
-        "lo_f", F.col("q1") - F.lit(1.5) * F.col("iqr")).withColumn(
-        "hi_f", F.col("q3") + F.lit(1.5) * F.col("iqr"))
+    """Whiskers at the furthest values within 1.5 IQR of the quartiles, and outlier counts.
+
+    ``quartiles`` is keyed by ``_grp``; the fences are broadcast to one more scan.
+    """
+    q = quartiles.withColumn("_iqr", F.col("q3") - F.col("q1")).withColumn(
+        "_lo_f", F.col("q1") - F.lit(1.5) * F.col("_iqr")).withColumn(
+        "_hi_f", F.col("q3") + F.lit(1.5) * F.col("_iqr"))
     v = F.col(value)
-    joined = df.where(v.isNotNull()).join(F.broadcast(q.select("g", "lo_f", "hi_f")), df[group] == q["g"])
-    w = joined.groupBy("g").agg(
-        F.min(F.when(v >= F.col("lo_f"), v)).alias("whisker_lo"),
-        F.max(F.when(v <= F.col("hi_f"), v)).alias("whisker_hi"),
-        F.count_if((v < F.col("lo_f")) | (v > F.col("hi_f"))).cast("long").alias("n_outliers"),
+    fences = F.broadcast(q.select("_grp", "_lo_f", "_hi_f"))
+    joined = df.where(v.isNotNull()).join(fences, df[group] == fences["_grp"])
+    w = joined.groupBy("_grp").agg(
+        F.min(F.when(v >= F.col("_lo_f"), v)).alias("whisker_lo"),
+        F.max(F.when(v <= F.col("_hi_f"), v)).alias("whisker_hi"),
+        F.count_if((v < F.col("_lo_f")) | (v > F.col("_hi_f"))).cast("long").alias("n_outliers"),
     )
-    return q.join(w, "g", "left").select(
-        F.col("g").alias(group), "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")
+    return q.join(w, "_grp", "left").select(
+        F.col("_grp").alias(group), "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")
 
 
 def box_stats(spark: SparkSession, df: DataFrame, group: str, value: str) -> DataFrame:
@@ -89,8 +93,8 @@ def box_stats(spark: SparkSession, df: DataFrame, group: str, value: str) -> Dat
 def approx_box_stats(spark: SparkSession, df: DataFrame, group: str, value: str,
                      accuracy: int = 10_000) -> DataFrame:
     """Box statistics from mergeable quantile sketches (rank error at most n / accuracy)."""
-    quartiles = df.where(F.col(value).isNotNull()).groupBy(F.col(group).alias("g")).agg(
+    quartiles = df.where(F.col(value).isNotNull()).groupBy(F.col(group).alias("_grp")).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy).alias("q"),
-    ).select("g", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    ).select("_grp", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     return _whiskers(df, group, value, quartiles)
