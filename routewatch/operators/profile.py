@@ -55,11 +55,12 @@ def hourly_volume(tx: DataFrame) -> DataFrame:
     return tx.groupBy("hour_of_day").agg(F.count(F.lit(1)).alias("n"))
 
 
-_BOX = T.StructType([
-    T.StructField("_grp", T.StringType()), T.StructField("n", T.LongType()),
-    T.StructField("q1", T.DoubleType()), T.StructField("median", T.DoubleType()),
-    T.StructField("q3", T.DoubleType()),
-])
+def _box_schema(group_type: T.DataType) -> T.StructType:
+    return T.StructType([
+        T.StructField("_grp", group_type), T.StructField("n", T.LongType()),
+        T.StructField("q1", T.DoubleType()), T.StructField("median", T.DoubleType()),
+        T.StructField("q3", T.DoubleType()),
+    ])
 
 
 def _whiskers(df: DataFrame, group: str, value: str, quartiles: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def box_stats(spark: SparkSession, df: DataFrame, group: str, value: str) -> Dat
     """Exact quartiles (linear interpolation), whiskers and outlier counts per group."""
     qs = exact_quantiles(spark, df, group, value, (0.25, 0.5, 0.75))
     rows = [(g, n, *q) for g, (n, q) in qs.items()]
-    quartiles = spark.createDataFrame(rows, _BOX)
+    quartiles = spark.createDataFrame(rows, _box_schema(df.schema[group].dataType))
     return _whiskers(df, group, value, quartiles)
 
 

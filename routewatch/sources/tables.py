@@ -13,11 +13,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+                  headers: dict | None = None) -> DataFrame:
     """Read ``path`` and return exactly the declared columns and types.
 
     Fails when a declared column is missing; extra columns are ignored. Values are
     cast to the declared types, so a file written with e.g. int steps still reads.
+    ``headers`` maps display headers to column names, for files written for people.
     """
     if fmt == "parquet":
         found = spark.read.parquet(path)
@@ -25,6 +27,9 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str
         found = spark.read.option("header", True).csv(path)
     else:
         raise ValueError(f"unsupported format {fmt}")
+    for header, name in (headers or {}).items():
+        if header in found.columns and name not in found.columns:
+            found = found.withColumnRenamed(header, name)
     present = set(found.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
@@ -43,7 +48,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         "routes": schemas.ROUTES,
         "label_noise": schemas.LABEL_NOISE,
     }[name]
-    return read_declared(spark, table_path(data_dir, name), declared)
+    headers = {h: c for c, h in schemas.FORECAST_HEADERS} if name == "forecast_snapshots" else None
+    return read_declared(spark, table_path(data_dir, name), declared, headers=headers)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
