@@ -87,7 +87,7 @@ def ingestion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour of day, window, window label, hour weight, peak flag and log amount per transaction."""
-    tx = st.with_time_features(clean_transactions(spark, data_dir), DEFAULT.time)
+    tx = st.with_time_features(clean_transactions(spark, data_dir, columns=()), DEFAULT.time)
     return tx.select("txn_id", "hour_of_day", "time_window", "time_window_label",
                      "hour_risk_weight", "is_peak_hour", "log_amount")
 
@@ -95,7 +95,7 @@ def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route per transaction, drawn with channel-dependent probabilities."""
     cfg = config_tables(spark, data_dir)
-    tx = st.assign_routes(clean_transactions(spark, data_dir),
+    tx = st.assign_routes(clean_transactions(spark, data_dir, columns=()),
                           st.route_intervals(spark, cfg.channel_routes), DEFAULT.draws)
     return tx.select("txn_id", "type", "route_id")
 
@@ -103,7 +103,7 @@ def route_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider per transaction, drawn with route-dependent probabilities."""
     cfg = config_tables(spark, data_dir)
-    tx = routed(spark, clean_transactions(spark, data_dir), cfg)
+    tx = routed(spark, clean_transactions(spark, data_dir, columns=()), cfg)
     return tx.select("txn_id", "route_id", "provider_id")
 
 
@@ -116,7 +116,7 @@ def _fitted(spark: SparkSession, data_dir: str, job: str, providers: bool = Fals
 def cell_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and mean log amount per (route, window), min-max normalised over cells."""
     cfg = config_tables(spark, data_dir)
-    tx = routed(spark, clean_transactions(spark, data_dir), cfg, providers=False)
+    tx = routed(spark, clean_transactions(spark, data_dir, columns=()), cfg, providers=False)
     counts = local_table(spark, st.cell_weight_counts(tx), st.MAX_GROUPS, "cell weight groups")
     return st.cells_from_counts(spark, counts)
 

@@ -62,7 +62,7 @@ def feature_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cells(spark: SparkSession, data_dir: str, providers: bool = False):
     cfg = config_tables(spark, data_dir)
-    tx = routed(spark, clean_transactions(spark, data_dir), cfg, providers=providers)
+    tx = routed(spark, clean_transactions(spark, data_dir, columns=()), cfg, providers=providers)
     return tx, cfg
 
 
@@ -82,7 +82,7 @@ def volume_spike_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_amount_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-score of each transaction's log amount within its channel."""
-    tx = st.with_time_features(clean_transactions(spark, data_dir))
+    tx = st.with_time_features(clean_transactions(spark, data_dir, columns=()))
     tx = ft.with_channel_zscore(tx, ft.channel_stats(spark, tx))
     return tx.select("txn_id", "type", "log_amount", "amount_channel_deviation")
 

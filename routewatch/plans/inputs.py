@@ -33,9 +33,16 @@ def config_tables(spark: SparkSession, data_dir: str) -> ConfigTables:
     )
 
 
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean transactions of a folder's payment feed."""
-    return clean_payments(read_table(spark, data_dir, "payments"))
+# Columns of the clean table the risk jobs use beyond the core ones.
+RISK_COLUMNS = ("nameOrig", "nameDest")
+
+
+def clean_transactions(spark: SparkSession, data_dir: str, columns: tuple | None = RISK_COLUMNS) -> DataFrame:
+    """The clean transactions of a folder's payment feed, with the columns the risk jobs use.
+
+    ``columns=None`` keeps every column of the feed.
+    """
+    return clean_payments(read_table(spark, data_dir, "payments"), columns)
 
 
 def routed(spark: SparkSession, clean: DataFrame, cfg: ConfigTables,
@@ -52,5 +59,5 @@ def routed_table(spark: SparkSession, data_dir: str, run: RunFolder,
                  config: RiskConfig = DEFAULT, providers: bool = True) -> tuple[DataFrame, ConfigTables]:
     """Routed clean transactions of a folder, stored in the run folder (read twice: fit, apply)."""
     cfg = config_tables(spark, data_dir)
-    tx = routed(spark, clean_transactions(spark, data_dir), cfg, config, providers)
+    tx = routed(spark, clean_transactions(spark, data_dir, columns=()), cfg, config, providers)
     return run.materialize(tx, "routed"), cfg

@@ -16,7 +16,7 @@ def route_share_check(spark: SparkSession, data_dir: str) -> DataFrame:
     A large deviation points at a broken assignment table or a skewed draw.
     """
     cfg = config_tables(spark, data_dir)
-    tx = routed(spark, clean_transactions(spark, data_dir), cfg, providers=False)
+    tx = routed(spark, clean_transactions(spark, data_dir, columns=()), cfg, providers=False)
     counts = tx.groupBy("type", "route_id").agg(F.count(F.lit(1)).alias("n"))
     by_channel = Window.partitionBy("type")
     observed = counts.withColumn("share", F.col("n") / F.sum("n").over(by_channel))

@@ -13,7 +13,7 @@ from routewatch.session import RunFolder
 
 
 def _clean(spark: SparkSession, data_dir: str, run: RunFolder | None = None) -> DataFrame:
-    clean = clean_transactions(spark, data_dir).select("txn_id", "step", "type", "amount")
+    clean = clean_transactions(spark, data_dir, columns=()).select("txn_id", "step", "type", "amount")
     return run.materialize(clean, "clean") if run is not None else clean
 
 

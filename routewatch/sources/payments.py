@@ -40,13 +40,21 @@ def failed_rule(step: Column, channel: Column, amount: Column) -> Column:
     return out
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
+# Columns every version needs: the key, the validated fields and the version order.
+CORE = ("txn_id", "step", "type", "amount", "ingested_at")
+
+
+def latest_versions(raw: DataFrame, columns: tuple | None = None) -> DataFrame:
     """One row per txn_id: the raw columns of its latest delivery plus ``reason``.
 
     ``type`` is normalised (trimmed, upper case); the text as delivered is kept as
-    ``raw_type``. ``reason`` is null when the version is valid.
+    ``raw_type``. ``reason`` is null when the version is valid. ``columns`` limits
+    the carried columns (the core ones are always kept), so a job that needs few
+    columns scans and shuffles only those.
     """
-    cols = [c for c in schemas.names(schemas.RAW_PAYMENTS) if c != "txn_id"]
+    wanted = schemas.names(schemas.RAW_PAYMENTS) if columns is None else [
+        c for c in schemas.names(schemas.RAW_PAYMENTS) if c in CORE or c in columns]
+    cols = [c for c in wanted if c != "txn_id"]
     latest = (
         raw.groupBy("txn_id")
         .agg(F.max_by(F.struct(*cols), F.col("ingested_at")).alias("v"))
@@ -54,7 +62,7 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     )
     channel = normalise_channel(F.col("type"))
     return latest.select(
-        *[F.col(c) for c in schemas.names(schemas.RAW_PAYMENTS) if c != "type"],
+        *[F.col(c) for c in wanted if c != "type"],
         channel.alias("type"),
         F.col("type").alias("raw_type"),
         failed_rule(F.col("step"), channel, F.col("amount")).alias("reason"),
@@ -62,8 +70,10 @@ def latest_versions(raw: DataFrame) -> DataFrame:
 
 
 def clean_from_latest(latest: DataFrame) -> DataFrame:
-    """Valid latest versions in the clean-table layout."""
-    return latest.where(F.col("reason").isNull()).select(*schemas.names(schemas.CLEAN_PAYMENTS))
+    """Valid latest versions in the clean-table layout (the columns present)."""
+    present = set(latest.columns)
+    return latest.where(F.col("reason").isNull()).select(
+        *[c for c in schemas.names(schemas.CLEAN_PAYMENTS) if c in present])
 
 
 def quarantine_from_latest(latest: DataFrame) -> DataFrame:
@@ -71,9 +81,12 @@ def quarantine_from_latest(latest: DataFrame) -> DataFrame:
     return latest.where(F.col("reason").isNotNull()).select(*schemas.names(schemas.QUARANTINED_PAYMENTS))
 
 
-def clean_payments(raw: DataFrame) -> DataFrame:
-    """The clean transactions table: one valid latest version per txn_id."""
-    return clean_from_latest(latest_versions(raw))
+def clean_payments(raw: DataFrame, columns: tuple | None = None) -> DataFrame:
+    """The clean transactions table: one valid latest version per txn_id.
+
+    ``columns`` limits the carried columns beyond txn_id, step, type, amount, ingested_at.
+    """
+    return clean_from_latest(latest_versions(raw, columns))
 
 
 def quarantined_payments(raw: DataFrame) -> DataFrame:
