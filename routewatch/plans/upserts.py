@@ -17,10 +17,12 @@ def stage_by_arrival_day(raw: DataFrame, landing: str) -> None:
         .partitionBy("arrival_day").parquet(landing)
 
 
-def merge_daily_batches(spark: SparkSession, landing: str, table_path: str, quarantine_path: str) -> list:
+def merge_daily_batches(spark: SparkSession, landing: str, table_path: str, quarantine_path: str,
+                        compact_every: int = 7) -> list:
     """Merge each day's deliveries in day order; days already merged are skipped.
 
-    Returns the days merged by this call.
+    Every ``compact_every`` merged days the table is compacted, so reads do not
+    resolve the whole history. Returns the days merged by this call.
     """
     staged = spark.read.parquet(landing)
     days = sorted(r["arrival_day"] for r in staged.select("arrival_day").distinct().collect())
@@ -29,6 +31,8 @@ def merge_daily_batches(spark: SparkSession, landing: str, table_path: str, quar
         batch = staged.where(F.col("arrival_day") == F.lit(day)).drop("arrival_day")
         if merge_deliveries(spark, batch, table_path, quarantine_path, f"day={day.isoformat()}"):
             merged.append(day)
+            if compact_every and len(merged) % compact_every == 0:
+                clean_table(spark, table_path).compact()
     return merged
 
 

@@ -82,9 +82,15 @@ class _CommitLog:
         entries = self.entries()
         return 1 + max((e["seq"] for e in entries), default=0)
 
-    def commit(self, batch_id: str, folder: str, seq: int) -> None:
+    def commit(self, batch_id: str, folder: str, seq: int, base: bool = False) -> None:
         _write_text(self.spark, f"{self.path}/_commits/{seq:09d}.json",
-                    json.dumps({"seq": seq, "batch": batch_id, "folder": folder}))
+                    json.dumps({"seq": seq, "batch": batch_id, "folder": folder, "base": base}))
+
+    def live(self) -> list:
+        """Entries a reader needs: the latest base snapshot and every batch after it."""
+        entries = sorted(self.entries(), key=lambda e: e["seq"])
+        start = max((i for i, e in enumerate(entries) if e.get("base")), default=0)
+        return entries[start:]
 
 
 class KeyedTable:
@@ -113,19 +119,39 @@ class KeyedTable:
         return True
 
     def batches(self) -> list:
-        return [e["batch"] for e in self.log.entries()]
+        return [e["batch"] for e in self.log.entries() if not e.get("base")]
 
-    def current(self) -> DataFrame:
-        """One row per key: its latest committed version, unless that version is a removal."""
-        folders = [f"{self.path}/{e['folder']}" for e in self.log.entries()]
-        cols = [f.name for f in self.schema.fields]
+    def _resolved(self) -> DataFrame | None:
+        """Latest version per key (removals included) over the live batches."""
+        folders = [f"{self.path}/{e['folder']}" for e in self.log.live()]
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
+            return None
+        cols = [f.name for f in self.schema.fields]
         stored = self.spark.read.parquet(*folders)
-        latest = stored.groupBy(self.key).agg(
+        return stored.groupBy(self.key).agg(
             F.max_by(F.struct(*[c for c in cols if c != self.key], "_deleted"), F.col(self.order)).alias("v")
         ).select(self.key, "v.*")
-        return latest.where(~F.col("_deleted")).select(*cols)
+
+    def current(self) -> DataFrame:
+        """One row per key: its latest committed version, unless that version is a removal."""
+        resolved = self._resolved()
+        if resolved is None:
+            return self.spark.createDataFrame([], self.schema)
+        return resolved.where(~F.col("_deleted")).select(*[f.name for f in self.schema.fields])
+
+    def compact(self) -> None:
+        """Write the resolved table as a base snapshot; later reads start from it.
+
+        Removals are kept in the snapshot so that an older version arriving later
+        still loses to them. Earlier batch folders stay in place.
+        """
+        resolved = self._resolved()
+        if resolved is None:
+            return
+        seq = self.log.next_seq()
+        folder = f"bases/{seq:09d}-{uuid.uuid4().hex[:8]}"
+        resolved.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        self.log.commit(f"base-{seq}", folder, seq, base=True)
 
 
 class CountsTable:

@@ -74,10 +74,15 @@ def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str
 
 
 def start_ingest(spark: SparkSession, stream: DataFrame, table_path: str, quarantine_path: str,
-                 checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Upsert every micro-batch of the feed into the clean table (exactly once per epoch)."""
+                 checkpoint: str, available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
+    """Upsert every micro-batch of the feed into the clean table (exactly once per epoch).
+
+    The table is compacted every ``compact_every`` epochs.
+    """
     def sink(batch: DataFrame, epoch: int) -> None:
-        merge_deliveries(spark, batch, table_path, quarantine_path, f"epoch-{epoch}")
+        merged = merge_deliveries(spark, batch, table_path, quarantine_path, f"epoch-{epoch}")
+        if merged and compact_every and (epoch + 1) % compact_every == 0:
+            clean_table(spark, table_path).compact()
 
     return _run(stream.writeStream.foreachBatch(sink), checkpoint, available_now)
 

@@ -84,3 +84,17 @@ def test_keyed_table_removal(spark):
     table.merge(spark.createDataFrame([(1, 1, "a", False), (2, 1, "b", False)], schema), "one", deleted="gone")
     table.merge(spark.createDataFrame([(1, 2, None, True)], schema), "two", deleted="gone")
     assert [r["k"] for r in table.current().collect()] == [2]
+
+
+def test_compaction_keeps_the_table_and_later_merges(spark):
+    path = tempfile.mkdtemp(prefix="routewatch-keyed-")
+    schema = "k long, t long, v string, gone boolean"
+    table = KeyedTable(spark, path, spark.createDataFrame([], "k long, t long, v string").schema, "k", "t")
+    table.merge(spark.createDataFrame([(1, 1, "a", False), (2, 1, "b", False)], schema), "one", deleted="gone")
+    table.merge(spark.createDataFrame([(2, 3, None, True)], schema), "two", deleted="gone")
+    table.compact()
+    assert sorted((r["k"], r["v"]) for r in table.current().collect()) == [(1, "a")]
+    table.merge(spark.createDataFrame([(2, 2, "old", False), (1, 5, "new", False)], schema), "three",
+                deleted="gone")
+    assert sorted((r["k"], r["v"]) for r in table.current().collect()) == [(1, "new")]
+    assert table.batches() == ["one", "two", "three"]
