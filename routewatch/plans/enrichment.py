@@ -21,7 +21,8 @@ from routewatch.plans.inputs import (
 from routewatch.session import RunFolder
 from routewatch.sources import schemas
 from routewatch.sources.payments import (
-    ingestion_counts as count_ingestion, latest_versions, clean_from_latest, quarantine_from_latest,
+    counts_from_latest, ingestion_counts as count_ingestion, latest_versions, clean_from_latest,
+    quarantine_from_latest,
     quarantined_payments as quarantine_of,
 )
 from routewatch.sources.tables import read_csv, read_table, write_csv
@@ -66,11 +67,11 @@ def ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = RunFolder(spark, "ingest_payments")
     raw = read_table(spark, data_dir, "payments")
-    latest = run.materialize(latest_versions(raw), "latest_versions")
+    latest = run.materialize(latest_versions(raw, with_counts=True), "latest_versions")
     clean_path, quarantine_path = run.table("clean_payments"), run.table("quarantined_payments")
     clean_from_latest(latest).write.mode("overwrite").parquet(clean_path)
     quarantine_from_latest(latest).write.mode("overwrite").parquet(quarantine_path)
-    counts = count_ingestion(raw).first()
+    counts = counts_from_latest(latest).first()
     log.info("ingestion: %s", counts.asDict())
     return spark.read.parquet(clean_path)
 

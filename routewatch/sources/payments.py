@@ -44,28 +44,32 @@ def failed_rule(step: Column, channel: Column, amount: Column) -> Column:
 CORE = ("txn_id", "step", "type", "amount", "ingested_at")
 
 
-def latest_versions(raw: DataFrame, columns: tuple | None = None) -> DataFrame:
+def latest_versions(raw: DataFrame, columns: tuple | None = None, with_counts: bool = False) -> DataFrame:
     """One row per txn_id: the raw columns of its latest delivery plus ``reason``.
 
     ``type`` is normalised (trimmed, upper case); the text as delivered is kept as
     ``raw_type``. ``reason`` is null when the version is valid. ``columns`` limits
     the carried columns (the core ones are always kept), so a job that needs few
-    columns scans and shuffles only those.
+    columns scans and shuffles only those. ``with_counts`` adds ``deliveries`` and
+    ``versions`` (distinct ingestion times) per transaction, from the same aggregation.
     """
     wanted = schemas.names(schemas.RAW_PAYMENTS) if columns is None else [
         c for c in schemas.names(schemas.RAW_PAYMENTS) if c in CORE or c in columns]
     cols = [c for c in wanted if c != "txn_id"]
-    latest = (
-        raw.groupBy("txn_id")
-        .agg(F.max_by(F.struct(*cols), F.col("ingested_at")).alias("v"))
-        .select("txn_id", "v.*")
-    )
+    aggs = [F.max_by(F.struct(*cols), F.col("ingested_at")).alias("v")]
+    extra = []
+    if with_counts:
+        aggs += [F.count(F.lit(1)).alias("deliveries"),
+                 F.size(F.collect_set("ingested_at")).cast("long").alias("versions")]
+        extra = ["deliveries", "versions"]
+    latest = raw.groupBy("txn_id").agg(*aggs).select("txn_id", "v.*", *extra)
     channel = normalise_channel(F.col("type"))
     return latest.select(
         *[F.col(c) for c in wanted if c != "type"],
         channel.alias("type"),
         F.col("type").alias("raw_type"),
         failed_rule(F.col("step"), channel, F.col("amount")).alias("reason"),
+        *extra,
     )
 
 
@@ -94,25 +98,22 @@ def quarantined_payments(raw: DataFrame) -> DataFrame:
     return quarantine_from_latest(latest_versions(raw))
 
 
+def counts_from_latest(latest: DataFrame) -> DataFrame:
+    """One row of ingestion counts from ``latest_versions(..., with_counts=True)``."""
+    names = ("rows_read", "exact_repeats", "superseded", "quarantined", "kept")
+    totals = latest.agg(
+        F.sum("deliveries").cast("long").alias("rows_read"),
+        F.sum(F.col("deliveries") - F.col("versions")).cast("long").alias("exact_repeats"),
+        F.sum(F.col("versions") - 1).cast("long").alias("superseded"),
+        F.count_if(F.col("reason").isNotNull()).cast("long").alias("quarantined"),
+        F.count_if(F.col("reason").isNull()).cast("long").alias("kept"),
+    )
+    return totals.select(*[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in names])
+
+
 def ingestion_counts(raw: DataFrame) -> DataFrame:
     """One row: deliveries read, exact repeats, superseded versions, quarantined, kept.
 
     Copies share (txn_id, ingested_at), so distinct rows are distinct such pairs.
     """
-    channel = normalise_channel(F.col("type"))
-    valid = failed_rule(F.col("step"), channel, F.col("amount")).isNull()
-    per_txn = raw.groupBy("txn_id").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct("ingested_at").alias("versions"),
-        F.max_by(valid, F.col("ingested_at")).alias("latest_valid"),
-    )
-    return per_txn.agg(
-        F.sum("deliveries").cast("long").alias("rows_read"),
-        F.sum(F.col("deliveries") - F.col("versions")).cast("long").alias("exact_repeats"),
-        F.sum(F.col("versions") - 1).cast("long").alias("superseded"),
-        F.count_if(~F.col("latest_valid")).cast("long").alias("quarantined"),
-        F.count_if(F.col("latest_valid")).cast("long").alias("kept"),
-    ).select(
-        *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c)
-          for c in ("rows_read", "exact_repeats", "superseded", "quarantined", "kept")]
-    )
+    return counts_from_latest(latest_versions(raw, columns=(), with_counts=True))
