@@ -68,29 +68,43 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 
 class _CommitLog:
+    """Commit files ``_commits/<seq>-<kind>.json`` plus one marker per batch id.
+
+    Checking whether a batch was merged is one existence test, and a reader only
+    opens the commits from the latest base snapshot on, however long the history.
+    """
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
+    def _names(self) -> list:
+        return [n for n in _list_names(self.spark, f"{self.path}/_commits") if n.endswith(".json")]
+
+    def _marker(self, batch_id: str) -> str:
+        safe = "".join(ch if ch.isalnum() or ch in "-_.=" else "_" for ch in batch_id)
+        return f"{self.path}/_batches/{safe}"
+
     def entries(self) -> list:
-        names = [n for n in _list_names(self.spark, f"{self.path}/_commits") if n.endswith(".json")]
-        return [json.loads(_read_text(self.spark, f"{self.path}/_commits/{n}")) for n in names]
+        return [json.loads(_read_text(self.spark, f"{self.path}/_commits/{n}")) for n in self._names()]
 
     def has(self, batch_id: str) -> bool:
-        return any(e["batch"] == batch_id for e in self.entries())
+        return path_exists(self.spark, self._marker(batch_id))
 
     def next_seq(self) -> int:
-        entries = self.entries()
-        return 1 + max((e["seq"] for e in entries), default=0)
+        return 1 + max((int(n.split("-")[0].split(".")[0]) for n in self._names()), default=0)
 
     def commit(self, batch_id: str, folder: str, seq: int, base: bool = False) -> None:
-        _write_text(self.spark, f"{self.path}/_commits/{seq:09d}.json",
+        kind = "base" if base else "batch"
+        _write_text(self.spark, f"{self.path}/_commits/{seq:09d}-{kind}.json",
                     json.dumps({"seq": seq, "batch": batch_id, "folder": folder, "base": base}))
+        _write_text(self.spark, self._marker(batch_id), str(seq))
 
     def live(self) -> list:
         """Entries a reader needs: the latest base snapshot and every batch after it."""
-        entries = sorted(self.entries(), key=lambda e: e["seq"])
-        start = max((i for i, e in enumerate(entries) if e.get("base")), default=0)
-        return entries[start:]
+        names = sorted(self._names())
+        bases = [i for i, n in enumerate(names) if n.endswith("-base.json")]
+        start = bases[-1] if bases else 0
+        return [json.loads(_read_text(self.spark, f"{self.path}/_commits/{n}")) for n in names[start:]]
 
 
 class KeyedTable:
@@ -162,10 +176,11 @@ class CountsTable:
         self.log = _CommitLog(spark, self.path)
 
     def current(self) -> DataFrame:
-        entries = self.log.entries()
-        if not entries:
+        """The snapshot of the latest committed batch."""
+        names = sorted(self.log._names())
+        if not names:
             return self.spark.createDataFrame([], self.schema)
-        last = max(entries, key=lambda e: e["seq"])
+        last = json.loads(_read_text(self.spark, f"{self.path}/_commits/{names[-1]}"))
         return self.spark.read.parquet(f"{self.path}/{last['folder']}")
 
     def apply(self, deltas: DataFrame, batch_id: str) -> bool:
