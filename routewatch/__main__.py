@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import logging
 import inspect
 import pkgutil
 
@@ -40,6 +41,7 @@ def main() -> None:
     parser.add_argument("--master")
     parser.add_argument("--rows", type=int, default=20)
     args = parser.parse_args()
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     job = find_job(args.job)
     spark = build_session(master=args.master)
     result = job(spark, args.data_dir)

@@ -219,3 +219,27 @@ def test_feature_vectors_refuse_leaking_columns(spark):
     df = spark.createDataFrame([(1, 0.5, "High")], "txn_id long, stress_score double, failure_risk string")
     with pytest.raises(ValueError):
         sp.feature_vectors(df, ("stress_score",))
+
+
+def test_sketch_box_stats_stay_within_the_stated_rank_error(spark):
+    rnd = random.Random(11)
+    rows = [("hot", round(rnd.lognormvariate(8, 2), 2)) for _ in range(20000)]
+    rows += [("cold", round(rnd.random() * 100, 2)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r["g"]: r for r in pf.approx_box_stats(spark, df, "g", "v").collect()}
+    for g in ("hot", "cold"):
+        vals = sorted(v for k, v in rows if k == g)
+        n = len(vals)
+        assert got[g]["n"] == n
+        for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+            q = got[g][name]
+            assert q in set(vals)
+            lo = sum(1 for v in vals if v < q)
+            hi = sum(1 for v in vals if v <= q) - 1
+            target = p * (n - 1)
+            # An actual value can be no closer than the nearest whole rank, so small
+            # groups are held to half a rank.
+            slack = max(0.001 * n, 0.5)
+            assert lo - slack <= target <= hi + slack
+        outside = sum(1 for v in vals if v < got[g]["whisker_lo"] or v > got[g]["whisker_hi"])
+        assert outside == got[g]["n_outliers"]
