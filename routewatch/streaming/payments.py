@@ -147,6 +147,18 @@ def latest_changes(stream: DataFrame) -> DataFrame:
         _latest_change, _CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout)
 
 
+def contributions(changes: DataFrame) -> DataFrame:
+    """One row per counted version in a batch of change records: -1 for a previous
+    version that counted, +1 for a new version that counts (one pass over the changes)."""
+    sides = F.array(*[
+        F.when(F.col(f"{side}_valid"), F.struct(
+            F.col("txn_id"), F.col(f"{side}_step").alias("step"), F.col(f"{side}_type").alias("type"),
+            F.col(f"{side}_amount").alias("amount"), F.lit(sign).alias("sign")))
+        for side, sign in (("prev", -1), ("new", 1))
+    ])
+    return changes.select(F.explode(sides).alias("c")).where(F.col("c").isNotNull()).select("c.*")
+
+
 # ------------------------------------------------------------------ hourly volume
 
 HOURLY_SCHEMA = T.StructType([T.StructField("hour_of_day", T.IntegerType()), T.StructField("n", T.LongType())])
@@ -158,11 +170,8 @@ def start_hourly_volume(spark: SparkSession, stream: DataFrame, table_path: str,
     counts = CountsTable(spark, table_path, ["hour_of_day"], ["n"], HOURLY_SCHEMA)
 
     def sink(changes: DataFrame, epoch: int) -> None:
-        minus = changes.where("prev_valid").select(hour_of_day(F.col("prev_step")).alias("hour_of_day"),
-                                                   F.lit(-1).cast("long").alias("n"))
-        plus = changes.where("new_valid").select(hour_of_day(F.col("new_step")).alias("hour_of_day"),
-                                                 F.lit(1).cast("long").alias("n"))
-        deltas = minus.unionByName(plus).groupBy("hour_of_day").agg(F.sum("n").alias("n"))
+        deltas = contributions(changes).groupBy(
+            hour_of_day(F.col("step")).alias("hour_of_day")).agg(F.sum("sign").cast("long").alias("n"))
         counts.apply(deltas, f"epoch-{epoch}")
 
     return _run(latest_changes(stream).writeStream.foreachBatch(sink), checkpoint, available_now)
@@ -185,18 +194,16 @@ def start_cell_load(spark: SparkSession, stream: DataFrame, channel_routes: Data
     counts = CountsTable(spark, table_path, ["route_id", "time_window"], ["n", "sum_log"], CELL_SCHEMA)
     intervals = st.route_intervals(spark, channel_routes)
 
-    def side(changes: DataFrame, prefix: str, sign: int) -> DataFrame:
-        rows = changes.where(f"{prefix}_valid").select(
-            "txn_id", F.col(f"{prefix}_type").alias("type"),
-            time_window(hour_of_day(F.col(f"{prefix}_step")), config.time.window_hours).alias("time_window"),
-            log_amount(F.col(f"{prefix}_amount")).cast(T.DecimalType(38, 18)).alias("log_amount"))
-        rows = st.assign_routes(rows, intervals, config.draws)
-        return rows.select("route_id", "time_window", F.lit(sign).cast("long").alias("n"),
-                           (F.col("log_amount") * F.lit(sign)).cast(T.DecimalType(38, 18)).alias("sum_log"))
-
     def sink(changes: DataFrame, epoch: int) -> None:
-        deltas = side(changes, "prev", -1).unionByName(side(changes, "new", 1)).groupBy(
-            "route_id", "time_window").agg(F.sum("n").alias("n"), F.sum("sum_log").alias("sum_log"))
+        rows = contributions(changes).select(
+            "txn_id", "type", "sign",
+            time_window(hour_of_day(F.col("step")), config.time.window_hours).alias("time_window"),
+            log_amount(F.col("amount")).cast(T.DecimalType(38, 18)).alias("log_amount"))
+        rows = st.assign_routes(rows, intervals, config.draws)
+        deltas = rows.groupBy("route_id", "time_window").agg(
+            F.sum("sign").cast("long").alias("n"),
+            F.sum(F.when(F.col("sign") < 0, -F.col("log_amount")).otherwise(F.col("log_amount")))
+            .cast(T.DecimalType(38, 18)).alias("sum_log"))
         counts.apply(deltas, f"epoch-{epoch}")
 
     return _run(latest_changes(stream).writeStream.foreachBatch(sink), checkpoint, available_now)
