@@ -243,3 +243,10 @@ def test_sketch_box_stats_stay_within_the_stated_rank_error(spark):
             assert lo - slack <= target <= hi + slack
         outside = sum(1 for v in vals if v < got[g]["whisker_lo"] or v > got[g]["whisker_hi"])
         assert outside == got[g]["n_outliers"]
+
+
+def test_min_max_of_a_constant_column_is_zero(spark):
+    from routewatch.operators.features import provider_load
+    tx = spark.createDataFrame([("P1", 0), ("P1", 3)], "provider_id string, time_window int")
+    rows = provider_load(spark, tx).collect()
+    assert [r["provider_load_norm"] for r in rows] == [0.0, 0.0]
