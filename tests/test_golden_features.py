@@ -66,3 +66,25 @@ def test_golden_feature_table(spark):
                 assert got[tid][name] == pytest.approx(value, abs=1e-6), (tid, name, got[tid][name])
     stressed = features.where(F.col("failure_risk") == "High").select("txn_id").collect()
     assert sorted(r[0] for r in stressed) == [8, 9, 10]
+
+
+def test_saved_baseline_scores_new_rows_and_leaves_unknown_cells_null(spark):
+    import tempfile
+
+    from routewatch.operators.baseline import load_baseline, save_baseline, score_with_baseline
+    tx = spark.createDataFrame(
+        [(t, s, c, a, f"Route_{r}", f"Provider_{p}") for t, s, c, a, r, p in ROWS],
+        "txn_id long, step long, type string, amount double, route_id string, provider_id string")
+    tx = st.with_time_features(tx)
+    routes = spark.createDataFrame([("Route_A", 0.1), ("Route_E", 0.8)], schemas.ROUTES)
+    fitted = st.fit_stress(spark, tx, routes)
+    path = tempfile.mkdtemp(prefix="routewatch-baseline-") + "/baseline"
+    save_baseline(fitted, path)
+    saved = load_baseline(spark, path)
+    assert saved.high_threshold == fitted.high_threshold and saved.n == 12
+    later = st.with_time_features(spark.createDataFrame(
+        [(100, 42, "CASH_OUT", 5.0, "Route_E", "Provider_3"), (101, 13, "PAYMENT", 5.0, "Route_E", "Provider_3")],
+        "txn_id long, step long, type string, amount double, route_id string, provider_id string"))
+    got = {r["txn_id"]: r for r in score_with_baseline(later, saved).collect()}
+    assert got[100]["stress_score"] == pytest.approx(0.96) and got[100]["band"] == "High"
+    assert got[101]["stress_score"] is None and got[101]["band"] is None
