@@ -70,3 +70,23 @@ def test_ingest_and_hourly_counts_resume_without_loss_or_doubles(spark, odd):
     assert_same(got.select(*schemas.names(schemas.CLEAN_PAYMENTS)), expected.toPandas())
     counts = sp.CountsTable(spark, hourly, ["hour_of_day"], ["n"], sp.HOURLY_SCHEMA).current()
     assert_same(counts, hourly_volume(with_time_features(expected)).toPandas())
+
+
+def test_alert_stream_emits_each_high_row_once_across_republished_files(spark, odd):
+    import shutil
+
+    from routewatch.streaming import alerts as al
+    from routewatch.sources.forecasts import clean_snapshots
+
+    base = tempfile.mkdtemp(prefix="routewatch-alerts-")
+    inbox, table, ck = os.path.join(base, "inbox"), os.path.join(base, "alerts"), os.path.join(base, "ck")
+    os.makedirs(inbox)
+    source = os.path.join(odd, "forecast_snapshots.parquet")
+    shutil.copy(source, os.path.join(inbox, "run-a.parquet"))
+    _wait(al.start_alerts(spark, sp.read_stream(spark, inbox, schemas.FORECAST_SNAPSHOTS), table, ck))
+    shutil.copy(source, os.path.join(inbox, "run-a-again.parquet"))
+    _wait(al.start_alerts(spark, sp.read_stream(spark, inbox, schemas.FORECAST_SNAPSHOTS), table, ck))
+    got = al.current_alerts(spark, table)
+    expected = clean_snapshots(read_table(spark, odd, "forecast_snapshots")).where(F.col("failure_risk") == "High")
+    assert got.count() == expected.count()
+    assert got.select("run_id", "route", "channel", "time_window_label", "provider").distinct().count() == got.count()
