@@ -4,8 +4,8 @@ The first pass counts how often each cell of the filter is hit and keeps one bit
 every cell hit twice or more. The second pass looks up each text's cells: a text with a
 cell hit only once has no copy and passes straight through. Only the others are shuffled
 and grouped by their SHA-256. The filter has a fixed number of cells, so what is sent to
-the executors never exceeds ``cells / 8`` bytes; with more texts than cells more rows
-take the grouping, and the result stays the same.
+the executors never exceeds 16 MB; with more texts than cells more rows take the
+grouping, and the result stays the same.
 
 Null texts count as empty. Texts that differ only in the length or kind of their white
 space are equal. An empty table gives an empty result.
@@ -16,13 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewatch.llm import tables
-
-#: Cells of the filter: 2 ** 27 bits, 16 MB.
-CELL_BITS = 27
-#: Bits of one stored piece of the filter, as built by Spark's bitmap_construct_agg.
-PIECE_BITS = 15
-
+from routewatch.llm import bit_filter, tables
 
 def fingerprint(text: Column) -> Column:
     """Lower-case hex SHA-256 of a text with each run of white space made one space."""
@@ -30,45 +24,11 @@ def fingerprint(text: Column) -> Column:
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), spaces, " ").cast("binary"), 256)
 
 
-def _cells(key: Column) -> list[Column]:
-    """The two cells of a key, from the two halves of one hash."""
-    mask, hashed = (1 << CELL_BITS) - 1, F.xxhash64(key)
-    return [part.bitwiseAND(F.lit(mask)).cast("int") for part in (hashed, F.shiftrightunsigned(hashed, 33))]
-
-
-def repeated_cells(rows: DataFrame, key: str) -> DataFrame:
-    """First pass: the filter as pieces of bits, set where two or more rows hit a cell."""
-    low = (1 << PIECE_BITS) - 1
-    return (
-        rows.select(F.explode(F.array(*_cells(F.col(key)))).alias("cell"))
-        .groupBy("cell").agg(F.count("*").alias("hits")).where("hits > 1")
-        .groupBy(F.shiftright("cell", PIECE_BITS).alias("piece"))
-        .agg(F.bitmap_construct_agg(F.col("cell").bitwiseAND(F.lit(low)).cast("long")).alias("bits"))
-    )
-
-
-def mark_repeated(rows: DataFrame, key: str, pieces: DataFrame) -> DataFrame:
-    """Second pass: ``maybe_repeated`` is false only for keys that occur once."""
-    columns = [F.col(c) for c in rows.columns]
-    found = F.lit(True)
-    out = rows
-    for n, cell in enumerate(_cells(F.col(key))):
-        piece, bits = f"__piece{n}", f"__bits{n}"
-        out = out.join(
-            F.broadcast(pieces.select(F.col("piece").alias(piece), F.col("bits").alias(bits))),
-            F.shiftright(cell, PIECE_BITS) == F.col(piece), "left")
-        bit = cell.bitwiseAND(F.lit((1 << PIECE_BITS) - 1))
-        byte = F.conv(F.hex(F.substring(F.col(bits), F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
-        is_set = F.pmod(F.floor(byte / F.pow(F.lit(2), bit.bitwiseAND(F.lit(7)))), F.lit(2)) == 1
-        found = found & F.coalesce(is_set, F.lit(False))
-    return out.select(*columns, found.alias("maybe_repeated"))
-
-
 def find_copies(docs: DataFrame) -> DataFrame:
     """For every row of (doc_id, text): the row that stays for its text, and how many share it."""
     rows = tables.stored(docs.select("doc_id", fingerprint(F.col("text")).alias("text_sha256")), "fingerprints")
-    pieces = tables.stored(repeated_cells(rows, "text_sha256"), "repeated_cells")
-    marked = mark_repeated(rows, "text_sha256", pieces)
+    pieces = tables.stored(bit_filter.build(rows, "text_sha256", least_hits=2), "repeated_cells")
+    marked = bit_filter.mark(rows, "text_sha256", pieces, "maybe_repeated")
     groups = tables.stored(
         marked.where("maybe_repeated").groupBy("text_sha256")
         .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "groups")
@@ -87,8 +47,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     only when no copy has one.
     """
     keyed = docs.withColumn("__key", fingerprint(F.col("text")))
-    pieces = tables.stored(repeated_cells(keyed.select("__key"), "__key"), "repeated_cells")
-    marked = mark_repeated(keyed, "__key", pieces)
+    pieces = tables.stored(bit_filter.build(keyed, "__key", least_hits=2), "repeated_cells")
+    marked = bit_filter.mark(keyed, "__key", pieces, "maybe_repeated")
     row = F.struct(*[F.col(c) for c in docs.columns])
     first = F.struct(F.col("doc_id").isNull(), F.col("doc_id"))
     shared = marked.where("maybe_repeated").groupBy("__key").agg(F.min_by(row, first).alias("row")).select("row.*")
