@@ -5,8 +5,9 @@ put in one global order, widespread shingles last. Sets that link then share a s
 among their first fifth, so only documents that meet there are compared:
 
 1. Equal sets are one class from the start, however many copies there are.
-2. At every shared shingle each class is compared with one leader only. Close copies
-   nearly all link to it, so a large group costs as many comparisons as it has members.
+2. Where many classes meet, each is compared with one leader only, and what links becomes
+   one component; then another one leads. So the members of a large group rarely need
+   more than a few comparisons each.
 3. Classes that meet and are still in different components are compared with each other,
    unless too few shingles remain after the shared one to reach the threshold.
 
@@ -33,6 +34,8 @@ from routewatch.llm.shingles import chunks, mix, shingle_sets
 
 #: Widespread shingles that are put last; which ones changes the cost, never the result.
 MAX_WIDESPREAD = 100_000
+#: Rounds in which crowded shingles compare each class with a leader, before all that is left is compared.
+LEADER_ROUNDS = 2
 #: Sets compared with one leader in one task.
 BRANCH = 500
 
@@ -182,35 +185,61 @@ def _links(docs: DataFrame, pairs: DataFrame, widespread: np.ndarray) -> DataFra
     return members.unionByName(leaders).groupBy("b", "part").applyInPandas(compared, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Per row of (doc_id, text): n_shingles, and component_id, the smallest doc_id linked to it."""
-    members, classes, widespread = _classes(docs)
-    meetings = _meetings(docs, classes, widespread)
+#: Two sets that first meet at this shingle can still link: enough shingles remain in both.
+REACH = "9 * least(n - place, lead_n - lead_place) >= 4 * (n + lead_n)"
 
-    leads = meetings.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("first_id"), "first_id", "n")).alias("lead"))
-    leads = tables.stored(leads.select("shingle", F.col("lead.first_id").alias("b"), F.col("lead.n").alias("m")), "leads")
-    reach = "9 * least(n, m) >= 4 * (n + m)"
-    pairs = meetings.join(leads, "shingle").where("first_id <> b").where(reach)
-    pairs = tables.stored(pairs.select(F.col("first_id").alias("a"), "b").distinct(), "led_pairs")
-    links = tables.stored(_links(docs, pairs, widespread), "links")
-    found = components(links)
 
+def _still_apart(meetings: DataFrame, found: DataFrame) -> tuple[DataFrame, int, int]:
+    """The meetings at shingles that hold several components, and how many pairs and rows those are."""
     placed = meetings.join(found, meetings["first_id"] == found["doc_id"], "left").select(
         "shingle", "first_id", "n", "place", F.coalesce("component", "first_id").alias("component"))
     placed = tables.stored(placed, "placed")
-    apart = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = tables.stored(apart.where("low <> high").select("shingle"), "apart")
-    one = placed.join(apart, "shingle", "left_semi")
-    other = one.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("first_id", "n", "place", "component")])
-    rest = one.join(other, "shingle").where(
-        "first_id < other_first_id and component <> other_component and "
-        "9 * least(n - place, other_n - other_place) >= 4 * (n + other_n)")
-    rest = rest.select(F.col("first_id").alias("a"), F.col("other_first_id").alias("b")).distinct()
-    rest = tables.stored(rest.join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
-                                   ["a", "b"], "left_anti"), "remaining_pairs")
-    if not rest.isEmpty():
-        links = tables.stored(links.unionByName(_links(docs, rest, widespread)), "all_links")
+    apart = (placed.groupBy("shingle", "component").agg(F.count("*").alias("k"))
+             .groupBy("shingle").agg(F.sum("k").alias("k"), F.sum(F.col("k") * F.col("k")).alias("own"), F.count("*").alias("c"))
+             .where("c > 1").select("shingle", "k", ((F.col("k") * F.col("k") - F.col("own")) / 2).alias("pairs")))
+    apart = tables.stored(apart, "apart")
+    sums = apart.agg(F.sum("pairs"), F.sum("k")).first()
+    return placed.join(apart.select("shingle"), "shingle"), int(sums[0] or 0), int(sums[1] or 0)
+
+
+def _beside(meetings: DataFrame) -> DataFrame:
+    return meetings.select("shingle", *[F.col(c).alias(f"lead_{c}") for c in ("first_id", "n", "place", "component")])
+
+
+def _led_pairs(meetings: DataFrame, leader_round: int) -> DataFrame:
+    """Every class with the leader of each shingle; another one leads in each round."""
+    row = F.struct(F.xxhash64("first_id", F.lit(leader_round)), *meetings.columns)
+    leads = tables.stored(_beside(meetings.groupBy("shingle").agg(F.min(row).alias("lead")).select("lead.*")), "leads")
+    pairs = meetings.join(leads, "shingle").where("component <> lead_component").where(REACH)
+    return pairs.select(F.col("first_id").alias("a"), F.col("lead_first_id").alias("b")).distinct()
+
+
+def _all_pairs(meetings: DataFrame) -> DataFrame:
+    """All pairs of classes that meet, are in different components and can still link."""
+    pairs = meetings.join(_beside(meetings), "shingle").where(
+        "first_id < lead_first_id and component <> lead_component").where(REACH)
+    return pairs.select(F.col("first_id").alias("a"), F.col("lead_first_id").alias("b")).distinct()
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """Per row of (doc_id, text): n_shingles, and component_id, the smallest doc_id linked to it."""
+    members, classes, widespread = _classes(docs)
+    meetings = _meetings(docs, classes, widespread)
+
+    found = meetings.select(F.col("first_id").alias("doc_id"), F.col("first_id").alias("component")).limit(0)
+    links, leader_round = None, 0
+    while True:
+        open_, pairs_left, n_open = _still_apart(meetings, found)
+        if pairs_left == 0:
+            break
+        last = leader_round == LEADER_ROUNDS or pairs_left <= 4 * n_open
+        pairs = _all_pairs(open_) if last else _led_pairs(open_, leader_round)
+        new = tables.stored(_links(docs, tables.stored(pairs, "pairs"), widespread), "links")
+        links = new if links is None else tables.stored(links.unionByName(new), "all_links")
         found = components(links)
+        leader_round += 1
+        if last:
+            break
 
     by_class = classes.join(found, classes["first_id"] == found["doc_id"], "left").select(
         "key", "key2", F.coalesce("component", "first_id").alias("component_id"))
