@@ -1,7 +1,8 @@
 """Toxicity by a string kernel that tolerates gaps, with Nyström landmarks and a linear SVM.
 
 The kernel compares two words by the letter triples they share in order, each weighted
-down by the letters that stand between. An insult with letters inserted, left out or
+down by the letters that stand between; its third power, a kernel as well, sets close
+matches apart from chance ones. An insult with letters inserted, left out or
 spread over single letters keeps most of its triples. Landmarks are fragments that mark
 labelled toxic texts. A sentence is described by how fully its best word matches each
 landmark, a text by its best sentence; the landmarks' own kernel matrix turns that into
@@ -31,7 +32,7 @@ LANDMARKS = 64
 #: Weight of every letter left out inside a triple, and the longest span of a triple.
 GAP, SPAN = 0.6, 5
 #: Similarity to a landmark below which a word counts as unrelated.
-FLOOR = 0.35
+FLOOR = 0.12
 #: Letters by number; 0 stands for everything that is no letter and matches nothing.
 LETTERS = {**{c: i for i, c in enumerate("abcdefghijklmnopqrstuvwxyz", 1)}, "0": 15, "1": 9, "3": 5, "4": 1,
            "5": 19, "@": 1, "$": 19, "ä": 27, "ö": 28, "ü": 29, "ß": 19, "ñ": 14, "é": 30, "è": 30, "ê": 30,
@@ -81,7 +82,7 @@ class Landmarks:
                 of, first = np.unique(np.searchsorted(starts, at[hit], "right") - 1, return_index=True)
                 if len(of):
                     out[of] += weight * np.add.reduceat(self.table[number[hit]], first, axis=0)
-        return np.minimum(out, 1)
+        return np.minimum(out, 1) ** 3
 
 
 class Matcher:
@@ -158,12 +159,12 @@ class ToxicityModel:
         values, vectors = np.linalg.eigh((own + own.T) / 2)
         self.to_space = vectors / np.sqrt(np.maximum(values, 0.05))
         rows = np.column_stack([x @ self.to_space, np.ones(len(x))])
-        sign, weight = 2 * y - 1, np.where(y > 0, 0.5 / self.share, 0.5 / (1 - self.share))
+        sign = 2 * y - 1
         self.line = np.zeros(rows.shape[1])
         for _ in range(30):  # squared hinge loss: Newton steps on the rows inside the margin
             inside = sign * (rows @ self.line) < 1
-            active, w = rows[inside], cost * weight[inside]
-            new = np.linalg.solve(np.eye(len(self.line)) + (active.T * w) @ active, active.T @ (w * sign[inside]))
+            active = rows[inside]
+            new = np.linalg.solve(np.eye(len(self.line)) + cost * active.T @ active, cost * active.T @ sign[inside])
             if np.allclose(new, self.line, atol=1e-6):
                 break
             self.line = new
@@ -180,7 +181,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", allowed: Colum
     """Learn from the labelled documents among ``docs`` for which ``allowed`` (on doc_id) holds."""
     chosen = tables.bounded_sample(labels if allowed is None else labels.where(allowed), label, max_labelled)
     known = tables.stored(docs.select("doc_id", "text").where("text is not null").join(
-        F.broadcast(chosen), "doc_id").select("label", "text"), "labelled_texts")
+        F.broadcast(chosen), "doc_id").select("label", "text").distinct(), "labelled_texts")
     words = (known.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
              .where("length(word) > 3").groupBy("word")
              .agg(F.sum("label").cast("long").alias("toxic"), F.sum(1 - F.col("label")).cast("long").alias("clean")))
