@@ -67,8 +67,11 @@ class Scanner:
             match = SequenceMatcher(None, words, own, autojunk=False)
             ranges = match.get_matching_blocks()
             alike = sum(b.size for b in ranges) / len(words)
-            inside = own[ranges[0].b:ranges[-2].b + ranges[-2].size] if len(ranges) > 1 else own
-            differs = sorted(set(inside) ^ set(words))
+            differs = []
+            for kind, a, b, c, d in match.get_opcodes():
+                if kind != "equal" and 0 < b and a < len(words):  # what stands before and after is other text
+                    differs += words[a:b] + own[c:min(d, c + b - a) if b == len(words) or not a else d]
+            differs = sorted(set(differs))
             if alike >= LEAST_ALIKE and (best is None or (alike, share) > (best[2], best[1])):
                 best = name, share, alike, differs
         return best

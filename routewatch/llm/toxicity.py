@@ -38,6 +38,8 @@ LETTERS = {**{c: i for i, c in enumerate("abcdefghijklmnopqrstuvwxyz", 1)}, "0":
            "5": 19, "@": 1, "$": 19, "ä": 27, "ö": 28, "ü": 29, "ß": 19, "ñ": 14, "é": 30, "è": 30, "ê": 30,
            "á": 1, "à": 1, "â": 1, "ç": 3, "í": 9, "ó": 15, "ú": 21}
 SPREAD = re.compile(r"(?<!\S)\w(?: \w){3,}(?!\S)")
+#: Where a letter is inserted in every longer word, to learn each text in a disguised form as well.
+DISGUISE = re.compile(r"\b(\w{3})(\w)")
 OFFSETS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
 
 
@@ -53,6 +55,7 @@ for _letter, _number in LETTERS.items():
 
 def triples(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """Places and numbers of all letter triples within SPAN letters, and their weight."""
+    codes = np.concatenate([codes, np.zeros(SPAN, np.int32)])
     for a, b in OFFSETS:
         x, y, z = codes[:len(codes) - b], codes[a:len(codes) - b + a], codes[b:]
         at = np.flatnonzero((x > 0) & (y > 0) & (z > 0))
@@ -205,7 +208,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", allowed: Colum
         for batch in batches:
             texts = batch["text"].tolist()
             for a, b in chunks(texts):
-                yield pd.DataFrame({"label": batch["label"][a:b], "x": list(matcher.describe(texts[a:b]))})
+                for own in (texts[a:b], [DISGUISE.sub(r"\1x\2", t) for t in texts[a:b]]):
+                    yield pd.DataFrame({"label": batch["label"][a:b], "x": list(matcher.describe(own))})
 
     rows = known.mapInPandas(described, "label int, x array<float>").toPandas()
     x = np.array(rows["x"].tolist(), float).reshape(len(rows), len(landmarks.fragments))
