@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,35 +93,14 @@ def box_stats(spark: SparkSession, df: DataFrame, group: str, value: str) -> Dat
 
 
 def approx_box_stats(spark: SparkSession, df: DataFrame, group: str, value: str,
-                     accuracy: int = 10_000, rank_error: float = 0.001) -> DataFrame:
-    """Box statistics whose quartiles are actual values within ``rank_error * n`` ranks of p (n - 1).
+                     accuracy: int = 10_000) -> DataFrame:
+    """Box statistics whose quartiles are actual values, from mergeable quantile sketches.
 
-    Large groups use mergeable quantile sketches (rank error n / accuracy, plus at
-    most one rank from the sketch's rank convention). Groups too small for that to
-    fit the bound take the exact order statistic at round(p (n - 1)) from the rank
-    search instead, which is cheap for them.
+    A quartile lies within 0.001 n ranks of p (n - 1), or within half a rank in small
+    groups. The sketch rounds ranks up, so the first quartile is taken from above.
     """
-    from routewatch.operators.quantiles import select_ranks
-    from routewatch.operators.small import collect_bounded
-
-    probs = (0.25, 0.5, 0.75)
-    present = df.where(F.col(value).isNotNull())
-    counts = {r["_grp"]: int(r["n"]) for r in collect_bounded(
-        present.groupBy(F.col(group).alias("_grp")).agg(F.count(F.lit(1)).alias("n")), 100_000, "groups")}
-    floor_n = 2.0 / (rank_error - 1.0 / accuracy)
-    small = [g for g, n in counts.items() if n < floor_n]
-    rows = []
-    if small:
-        targets = {(g, p): int(math.floor(p * (counts[g] - 1) + 0.5)) for g in small for p in probs}
-        found = select_ranks(spark, present, group, value, [(g, r) for (g, _), r in targets.items()])
-        rows += [(g, counts[g], *[found[(g, targets[(g, p)])] for p in probs]) for g in small]
-    quartiles = spark.createDataFrame(rows, _box_schema(df.schema[group].dataType))
-    if len(small) < len(counts):
-        large = present.where(~F.col(group).isin(*small)) if small else present
-        sketched = large.groupBy(F.col(group).alias("_grp")).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx(value, list(probs), accuracy).alias("q"),
-        ).select("_grp", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                 F.col("q")[2].alias("q3"))
-        quartiles = quartiles.unionByName(sketched)
+    upper = F.percentile_approx(value, [0.5, 0.75], accuracy)
+    quartiles = df.where(F.col(value).isNotNull()).groupBy(F.col(group).alias("_grp")).agg(
+        F.count(F.lit(1)).alias("n"), (-F.percentile_approx(-F.col(value), 0.75, accuracy)).alias("q1"),
+        upper[0].alias("median"), upper[1].alias("q3"))
     return _whiskers(df, group, value, quartiles)

@@ -11,7 +11,6 @@ lineage, so the facts are not rescanned to rebuild them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 
 class TooLarge(ValueError):
@@ -29,11 +28,3 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
 def local_table(spark: SparkSession, df: DataFrame, max_rows: int, what: str) -> DataFrame:
     """The rows of a small table as a local relation (size checked)."""
     return spark.createDataFrame(collect_bounded(df, max_rows, what), df.schema)
-
-
-def small_side(spark: SparkSession, df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows, else leave it to a shuffle join."""
-    try:
-        return F.broadcast(local_table(spark, df, max_rows, what))
-    except TooLarge:
-        return df

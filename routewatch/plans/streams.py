@@ -27,7 +27,7 @@ def _twice(start) -> None:
 
 
 def _payment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sp.read_stream(spark, data_dir, schemas.RAW_PAYMENTS, file_glob="payments.parquet")
+    return sp.read_stream(spark, data_dir, schemas.RAW_PAYMENTS, table="payments")
 
 
 def stream_ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,6 @@ def stream_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operator alerts for every High forecast row as runs are published."""
     run = RunFolder(spark, "stream_alert_feed")
     path = run.table("alerts")
-    stream = sp.read_stream(spark, data_dir, schemas.FORECAST_SNAPSHOTS, file_glob="forecast_snapshots.parquet")
+    stream = sp.read_stream(spark, data_dir, schemas.FORECAST_SNAPSHOTS, table="forecast_snapshots")
     _twice(lambda: al.start_alerts(spark, stream, path, run.table("checkpoint")))
     return al.current_alerts(spark, path)

@@ -8,7 +8,7 @@ quarantines rows whose level is none of them.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from routewatch.functions.text import normalise_risk
 from routewatch.session import path_exists
 from routewatch.sources import schemas
+from routewatch.sources.tables import read_csv, write_csv
 
 GROUP_KEYS = ("route", "channel", "time_window_label", "provider")
 RUN_KEYS = ("run_id",) + GROUP_KEYS
@@ -59,8 +60,7 @@ def to_display_headers(forecast: DataFrame) -> DataFrame:
 
 def write_forecast_file(forecast: DataFrame, path: str) -> None:
     """Write the forecast as a text table with display headers, overwriting."""
-    (to_display_headers(forecast).coalesce(1).write.mode("overwrite")
-     .option("header", True).csv(path))
+    write_csv(to_display_headers(forecast).coalesce(1), path)
 
 
 def read_forecast_file(spark: SparkSession, path: str) -> DataFrame:
@@ -70,8 +70,7 @@ def read_forecast_file(spark: SparkSession, path: str) -> DataFrame:
     display = T.StructType([
         T.StructField(h, header_schema[c].dataType) for c, h in schemas.FORECAST_HEADERS
     ])
-    df = (spark.read.schema(display).option("header", True)
-          .option("enforceSchema", False).csv(path))
+    df = read_csv(spark, path, display)
     return df.select(*[F.col(h).alias(c) for c, h in schemas.FORECAST_HEADERS])
 
 
@@ -117,7 +116,7 @@ def publish_run(spark: SparkSession, forecast: DataFrame, history_path: str,
             run_id = 1 if top is None else int(top) + 1
         else:
             run_id = 1
-    stamp = published_at or datetime.now().replace(microsecond=0)
+    stamp = published_at or datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
     run = forecast.select(
         F.lit(run_id).cast("long").alias("run_id"),
         F.lit(stamp).cast("timestamp_ntz").alias("published_at"),

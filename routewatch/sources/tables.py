@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,12 +52,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_declared(spark, table_path(data_dir, name), declared, headers=headers)
 
 
+#: Text tables keep padding, and tell empty text (quoted) from null.
+TEXT_OPTIONS = {"header": True, "nullValue": "\\N", "escape": '"',
+                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Line breaks inside a value are written as in a URL, so that Spark can still split the files.
+ENCODED = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+
+
+def _texts(df: DataFrame, changes: list[tuple[str, str]]) -> DataFrame:
+    """Replace in all text columns, one pair after the other."""
+    def changed(name: str) -> Column:
+        column = F.col(f"`{name}`")
+        for old, new in changes:
+            column = F.replace(column, F.lit(old), F.lit(new))
+        return column.alias(name)
+
+    return df.select(*[changed(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema])
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a text table with a header row."""
-    df.write.mode(mode).option("header", True).csv(path)
+    _texts(df, list(ENCODED)).write.mode(mode).options(**TEXT_OPTIONS, emptyValue='""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a text table with a header row and a declared schema (no inference)."""
-    return (spark.read.schema(schema).option("header", True)
-            .option("enforceSchema", False).csv(path))
+    """Read a table of ``write_csv`` with a declared schema (no inference)."""
+    rows = spark.read.schema(schema).options(**TEXT_OPTIONS, emptyValue="", enforceSchema=False).csv(path)
+    return _texts(rows, [(new, old) for old, new in reversed(ENCODED)])

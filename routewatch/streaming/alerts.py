@@ -28,7 +28,7 @@ def high_alerts(snapshots: DataFrame) -> DataFrame:
     """Alert rows for High forecast rows, keyed by run and group (works on batch or stream)."""
     high = snapshots.where(normalise_risk(F.col("failure_risk")) == "High")
     return high.select(
-        F.concat_ws("|", *[F.col(c).cast("string") for c in RUN_KEYS]).alias("alert_key"),
+        F.to_json(F.struct(*RUN_KEYS)).alias("alert_key"),
         "run_id", "published_at", "route", "channel", "time_window_label", "provider",
         alert_message(F.col("channel"), F.col("route"), F.col("provider"), F.col("time_window_label"),
                       F.col("reason"), F.col("recommended_action")).alias("message"),

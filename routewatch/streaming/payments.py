@@ -35,15 +35,14 @@ from routewatch.sources.keyed_table import CountsTable, KeyedTable
 from routewatch.sources.payments import failed_rule, latest_versions
 
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
+def read_stream(spark: SparkSession, folder: str, schema: T.StructType, table: str | None = None,
                 max_files: int | None = None) -> DataFrame:
-    """A file stream of Parquet files in ``folder`` with a declared schema."""
+    """A stream of the Parquet files in ``folder``, or of one table there: a file or a folder of part files."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # as a pattern, since a stream cannot start from the plain path of a file
+    return reader.parquet(f"{folder.rstrip('/')}/{table}.parque[t]" if table else folder)
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
