@@ -152,6 +152,28 @@ def overlaps(probe: np.ndarray, branches: list[np.ndarray], order: GlobalOrder)
     return linked
 
 
+def profile(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of 256 equal ranges of hashes."""
+    return np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256).astype(np.uint32).tobytes()
+
+
+def _can_link(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose profiles allow a link: no range can add more than its smaller count.
+
+    Profiles are small, so most pairs are settled before any whole set is moved.
+    """
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("profile").alias(f"profile_{name}"))
+
+    def allowed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        read = lambda column: np.frombuffer(b"".join(column), np.uint32).reshape(-1, 256)
+        for batch in batches:
+            most = np.minimum(read(batch["profile_a"]), read(batch["profile_b"])).sum(1, dtype=np.int64)
+            yield batch.loc[9 * most >= 4 * (batch["n_a"] + batch["n_b"]).to_numpy(), ["a", "b"]]
+
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(allowed, "a long, b long")
+
+
 def _links(docs: DataFrame, pairs: DataFrame, widespread: np.ndarray) -> DataFrame:
     """Those of the pairs (a, b) of doc_ids that link; ``b`` leads."""
     shared = docs.sparkSession.sparkContext.broadcast(GlobalOrder(widespread))
@@ -160,12 +182,15 @@ def _links(docs: DataFrame, pairs: DataFrame, widespread: np.ndarray) -> DataFra
         for batch in batches:
             texts = batch["text"].tolist()
             for a, b in chunks(texts):
-                yield pd.DataFrame({"doc_id": batch["doc_id"][a:b].to_numpy(),
-                                    "shingles": [s.tobytes() for s in shingle_sets(texts[a:b])]})
+                sets = list(shingle_sets(texts[a:b]))
+                yield pd.DataFrame({"doc_id": batch["doc_id"][a:b].to_numpy(), "n": [len(s) for s in sets],
+                                    "profile": [profile(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
 
     ids = tables.stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared_ids")
     sets = tables.stored(bit_filter.only(docs.select("doc_id", "text"), "doc_id", ids).mapInPandas(
-        arranged, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "compared_sets")
+        arranged, "doc_id long, n int, profile binary, shingles binary").dropDuplicates(["doc_id"]), "compared_sets")
+    pairs = tables.stored(_can_link(pairs, sets), "close_pairs")
+    sets = sets.select("doc_id", "shingles")
     # a leader with many members is compared in several tasks, BRANCH members in each
     many = pairs.groupBy("b").agg(F.ceil(F.count("*") / BRANCH).cast("int").alias("parts"))
     members = (pairs.join(many, "b").withColumn("part", F.pmod(F.xxhash64("a"), "parts").cast("int"))
