@@ -71,7 +71,8 @@ def test_exact_copies_match_sql_and_keep_all_columns(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(r[0] for r in rows if r[3])
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
+def near_groups(texts: list) -> dict[int, tuple[int, int]]:
+    """Set size and smallest linked id of every text, by comparing all pairs."""
     sets = {}
     for i, text in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -81,9 +82,35 @@ def test_near_duplicates_match_all_pairs(docs, texts):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
+    return {i: (len(s), group[i]) for i, s in sets.items()}
+
+
+def test_near_duplicates_match_all_pairs(docs, texts):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs).collect()}
-    assert found == {i: (len(s), group[i]) for i, s in sets.items()}
-    assert len(set(group.values())) < len(group) - 10
+    assert found == near_groups(texts)
+    assert len({component for _, component in found.values()}) < len(found) - 10
+
+
+def test_near_duplicates_in_a_crowd_match_all_pairs(spark):
+    """Copies edited so much that many link only with each other, or with nothing."""
+    rng = random.Random(3)
+    texts = []
+    for _ in range(2):
+        base = words(rng, 150)
+        for _ in range(110):
+            copy = list(base)
+            for _ in range(rng.randint(0, 9)):
+                at = rng.randrange(len(copy) - 5)
+                copy[at:at + rng.randint(0, 4)] = words(rng, rng.randint(0, 3))
+            texts.append(" ".join(copy))
+            if rng.random() < 0.4:  # a copy of the copy
+                copy[rng.randrange(len(copy))] = "again"
+                texts.append(" ".join(copy))
+    rows = list(enumerate(texts))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = near_groups(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected
+    assert 20 < len({component for _, component in expected.values()}) < len(rows) - 100
 
 
 def test_repeated_lines_match_sql_and_can_be_undone(spark, docs, texts):
