@@ -41,7 +41,7 @@ MAX_WIDESPREAD = 100_000
 #: Up to so many classes at a shingle are compared directly, more by their differences from the leader.
 FEW = 100
 #: Sets compared with one leader in one task.
-BRANCH = 500
+BRANCH = 200
 
 
 def needed(n: np.ndarray | int, m: np.ndarray | int) -> np.ndarray | int:

@@ -22,7 +22,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def chunks(texts: Sequence[str | None], most: int = 3_000_000) -> Iterator[tuple[int, int]]:
+def chunks(texts: Sequence[str | None], most: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about ``most`` characters, so that their words fit in memory."""
     start = size = 0
     for i, text in enumerate(texts):
