@@ -91,8 +91,9 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert len({component for _, component in found.values()}) < len(found) - 10
 
 
-def test_near_duplicates_in_a_crowd_match_all_pairs(spark):
+def test_near_duplicates_in_a_crowd_match_all_pairs(spark, monkeypatch):
     """Copies edited so much that many link only with each other, or with nothing."""
+    monkeypatch.setattr(near_duplicates, "FEW", 8)  # so that this small table holds crowds
     rng = random.Random(3)
     texts = []
     for _ in range(2):
