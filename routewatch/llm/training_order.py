@@ -1,21 +1,22 @@
 """Token sequences written in training order, as binary shards of fixed-size records.
 
-Documents are encoded, ended by a separator and cut into sequences of one length. Each
-sequence gets a number, and a keyed Feistel permutation turns numbers into slots: a
+Documents are encoded, each ended by a separator, joined and cut into sequences of one
+length, so that no space is lost to filling. Each sequence gets a number, and a keyed Feistel permutation turns numbers into slots: a
 shuffle of the whole corpus that needs no table and can be recomputed from the key. The
 permutation works on the next power of four; numbers that fall outside are permuted again
 until they land inside (cycle-walking). Shards hold consecutive slots, so training reads
 files from front to back and can resume at any slot: record ``slot % per_shard`` of shard
 ``slot // per_shard`` starts at a multiple of the record size.
 
-Null and empty texts are one sequence of only the separator. The last sequence of a
-document is filled up with the separator. Shards are written under a temporary name and
-then renamed, so a repeated task leaves the same file.
+Ids take two bytes each, which suits vocabularies of up to 65,536 tokens; a larger one is an
+error. Null and empty texts are only a separator. The last sequence of each task is filled up
+with separators. Shards are written under a temporary name and then renamed, so a repeated
+task leaves the same file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from routewatch.llm import bpe, tables
 from routewatch.llm.shingles import mix
+from routewatch.llm.transducer import SPLIT_PATTERN, parse_ranks
 from routewatch.session import RunFolder
 
 LENGTH = 1024
@@ -45,31 +47,52 @@ def permute(numbers: np.ndarray, count: int, key: int, rounds: int = 6) -> np.nd
     return out.astype(np.int64)
 
 
+def library_encoder(ranks_text: bytes) -> Callable[[str], bytes]:
+    """Encodes a text into ids of 16 bits each, with the tokenizer library: the fast way when ids are all that is wanted."""
+    import tiktoken
+
+    ranks = parse_ranks(ranks_text)
+    if max(ranks.values(), default=0) > 0xFFFF:
+        raise ValueError("training shards hold token ids up to 65535")
+    encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
+    return lambda text: encode(text, disallowed_special=()).astype("<u2").tobytes()
+
+
 def sequences(docs: DataFrame, ranks_text: bytes, length: int = LENGTH) -> DataFrame:
-    """Numbered sequences: number, doc_id, piece, n_tokens and ``ids`` (little-endian, 32 bits each)."""
+    """Numbered sequences: number, doc_ids (in order), n_tokens and ``ids`` (little-endian, 16 bits each)."""
     from pyspark import TaskContext
 
-    end = SEPARATOR.to_bytes(4, "little")
+    end, full = SEPARATOR.to_bytes(2, "little"), 2 * length
+    shared = docs.sparkSession.sparkContext.broadcast(ranks_text)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, place = TaskContext.get().partitionId(), 0
+        begun, owners, encode = b"", [], library_encoder(shared.value)
+        columns = ["task", "place", "doc_ids", "n_tokens", "ids"]
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], batch["ids"]):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), 4 * length)):
-                    part = ids[at:at + 4 * length]
-                    rows.append((task, place, doc_id, piece, len(part) // 4, part + end * (length - len(part) // 4)))
-                    place += 1
-            yield pd.DataFrame(rows, columns=["task", "place", "doc_id", "piece", "n_tokens", "ids"])
-
-    rows = tables.stored(bpe.encode(docs, ranks_text).mapInPandas(
-        cut, "task int, place long, doc_id long, piece int, n_tokens int, ids binary"), "sequences")
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                data, doc_id = begun + encode(text or "") + end, None if pd.isna(doc_id) else int(doc_id)
+                owners.append(doc_id)
+                whole = len(data) - len(data) % full
+                for at in range(0, whole, full):
+                    rows.append((task, place, owners, length, data[at:at + full]))
+                    place, owners = place + 1, [doc_id]
+                begun = data[whole:]
+                if not begun:
+                    owners = []
+            yield pd.DataFrame(rows, columns=columns)
+        if begun:
+            n = len(begun) // 2
+            yield pd.DataFrame([(task, place, owners, n, begun + end * (length - n))], columns=columns)
+
+    rows = tables.stored(docs.select("doc_id", "text").mapInPandas(
+        cut, "task int, place long, doc_ids array<long>, n_tokens int, ids binary"), "sequences")
     sizes = rows.groupBy("task").agg(F.count("*").alias("n")).orderBy("task").toPandas()  # one row per task
     first = docs.sparkSession.createDataFrame(
         list(zip(sizes["task"].tolist(), (sizes["n"].cumsum() - sizes["n"]).tolist())), "task int, first long")
     return rows.join(F.broadcast(first), "task").select(
-        (F.col("first") + F.col("place")).alias("number"), "doc_id", "piece", "n_tokens", "ids")
+        (F.col("first") + F.col("place")).alias("number"), "doc_ids", "n_tokens", "ids")
 
 
 def write_shards(rows: DataFrame, path: str, key: int = 1, per_shard: int = PER_SHARD) -> DataFrame:
@@ -107,10 +130,10 @@ def write_shards(rows: DataFrame, path: str, key: int = 1, per_shard: int = PER_
 
     rows = rows.withColumn("slot", slot("number"))
     rows = rows.withColumn("shard", F.floor(F.col("slot") / per_shard)).withColumn("record", F.col("slot") % per_shard)
-    rows = rows.select("slot", "shard", "record", "doc_id", "piece", "n_tokens", "ids")
+    rows = rows.select("slot", "shard", "record", "doc_ids", "n_tokens", "ids")
     shards = max(1, -(-count // per_shard))
     return tables.stored(rows.repartitionByRange(shards, "shard").sortWithinPartitions("slot").mapInPandas(
-        written, "slot long, shard long, record long, doc_id long, piece int, n_tokens int"), "shard_index")
+        written, "slot long, shard long, record long, doc_ids array<long>, n_tokens int"), "shard_index")
 
 
 def read_slots(path: str, first: int, count: int, length: int = LENGTH, per_shard: int = PER_SHARD) -> Iterator[np.ndarray]:
@@ -120,10 +143,10 @@ def read_slots(path: str, first: int, count: int, length: int = LENGTH, per_shar
     store, folder = fs.FileSystem.from_uri(path)
     for slot in range(first, first + count):
         with store.open_input_file(f"{folder}/shard-{slot // per_shard:08d}.bin") as file:
-            yield np.frombuffer(file.read_at(4 * length, 4 * length * (slot % per_shard)), "<u4")
+            yield np.frombuffer(file.read_at(2 * length, 2 * length * (slot % per_shard)), "<u2")
 
 
 def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as training shards; where each document's sequences went."""
+    """Write the corpus as training shards; the place of each sequence and the documents in it."""
     rows = sequences(tables.read(spark, data_dir, "documents"), bpe.read_ranks())
     return write_shards(rows, RunFolder(spark, "training-shards").path)

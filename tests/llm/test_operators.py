@@ -164,12 +164,17 @@ def test_training_order_is_a_permutation_that_can_be_read_back(spark, docs, tmp_
         assert sorted(training_order.permute(np.arange(count), count, key=9)) == list(range(count))
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
-    rows = training_order.sequences(docs, bpe.read_ranks(), length=64)
-    want = {(r.doc_id, r.piece): r.ids for r in rows.collect()}
+    raw, end = bpe.read_ranks(), training_order.SEPARATOR
+    rows = training_order.sequences(docs, raw, length=64)
     index = training_order.write_shards(rows, str(tmp_path), per_shard=100).collect()
-    assert sorted(r.slot for r in index) == list(range(len(want)))
-    for r in index[::50]:
-        assert next(training_order.read_slots(str(tmp_path), r.slot, 1, 64, 100)).tobytes() == want[r.doc_id, r.piece]
+    assert sorted(r.slot for r in index) == list(range(rows.count()))
+    stored = dict(enumerate(training_order.read_slots(str(tmp_path), 0, len(index), 64, 100)))
+    slots = training_order.permute(np.arange(len(index)), len(index), key=1)
+    tokens = {r.slot: stored[r.slot][:r.n_tokens].tolist() for r in index}
+    found = "".join(map(chr, (t for slot in slots for t in tokens[slot]))).split(chr(end))  # one character per id
+    want = ["".join(map(chr, np.frombuffer(r.ids, "<u4"))) for r in bpe.encode(docs, raw).collect()]
+    assert found == [*want, ""]
+    assert {i for r in index for i in r.doc_ids} == {r.doc_id for r in docs.collect()}
 
 
 def test_page_text_leaves_out_template_and_reader_comments(spark):
