@@ -34,8 +34,8 @@ def stream_ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the payment feed into the keyed clean table; returns the table."""
     run = RunFolder(spark, "stream_ingest_payments")
     _twice(lambda: sp.start_ingest(spark, _payment_stream(spark, data_dir), run.table("clean"),
-                                   run.table("quarantine"), run.table("checkpoint")))
-    return sp.clean_table(spark, run.table("clean")).current()
+                                   run.table("checkpoint")))
+    return sp.clean_table(spark, run.table("clean"))
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,31 +19,23 @@ def stage_by_arrival_day(raw: DataFrame, landing: str) -> None:
         .partitionBy("arrival_day").parquet(landing)
 
 
-def merge_daily_batches(spark: SparkSession, landing: str, table_path: str, quarantine_path: str,
-                        compact_every: int = 7) -> list:
-    """Merge each day's deliveries in day order; days already merged are skipped.
-
-    Every ``compact_every`` merged days the table is compacted, so reads do not
-    resolve the whole history. Returns the days merged by this call.
-    """
+def merge_daily_batches(spark: SparkSession, landing: str, table_path: str, since: date | None = None) -> list:
+    """Merge each day's deliveries in day order, from ``since`` on; returns the days."""
     staged = spark.read.parquet(landing)
     days = sorted(r["arrival_day"] for r in staged.select("arrival_day").distinct().collect())
-    merged = []
+    days = [day for day in days if since is None or day >= since]
     for day in days:
-        batch = staged.where(F.col("arrival_day") == F.lit(day)).drop("arrival_day")
-        if merge_deliveries(spark, batch, table_path, quarantine_path, f"day={day.isoformat()}"):
-            merged.append(day)
-            if compact_every and len(merged) % compact_every == 0:
-                clean_table(spark, table_path).compact()
-    return merged
+        merge_deliveries(spark, staged.where(F.col("arrival_day") == F.lit(day)).drop("arrival_day"), table_path)
+    return days
 
 
 def upsert_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the feed day by day into the keyed clean table, then rerun to show it is harmless."""
+    """Upsert the feed day by day, then the last day again, as after a stop: that changes nothing."""
     run = RunFolder(spark, "upsert_payments")
-    landing, table_path, quarantine = run.table("landing"), run.table("clean"), run.table("quarantine")
+    landing, table_path = run.table("landing"), run.table("clean")
     stage_by_arrival_day(read_table(spark, data_dir, "payments"), landing)
-    first = merge_daily_batches(spark, landing, table_path, quarantine)
-    again = merge_daily_batches(spark, landing, table_path, quarantine)
-    log.info("merged %d daily batches; %d on rerun", len(first), len(again))
-    return clean_table(spark, table_path).current()
+    days = merge_daily_batches(spark, landing, table_path)
+    log.info("merged %d daily batches", len(days))
+    if days:
+        merge_daily_batches(spark, landing, table_path, since=days[-1])
+    return clean_table(spark, table_path)

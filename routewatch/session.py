@@ -9,7 +9,6 @@ loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -89,21 +88,24 @@ class RunFolder:
         return self.spark.read.parquet(target)
 
 
-def local_path(path: str) -> str | None:
-    """The local file system path of ``path``, or None when it is remote."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that Spark uses for ``path``, and the path for it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop file system."""
-    lp = local_path(path)
-    if lp is not None:
-        return os.path.exists(lp)
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    """Whether a file or folder exists where Spark would read it."""
+    fs, target = _file_system(spark, path)
+    return fs.exists(target)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that appears whole or not at all (written aside, then renamed)."""
+    fs, target = _file_system(spark, path)
+    _, aside = _file_system(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(aside, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if not fs.rename(aside, target):
+        raise OSError(f"cannot write {path}")

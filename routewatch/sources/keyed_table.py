@@ -1,202 +1,63 @@
-"""Keyed tables updated by batches, safe to replay.
-
-A ``KeyedTable`` stores each merged batch as its own Parquet folder and records
-the batch in a commit log (one small file per batch, named by sequence number
-and carrying the batch id). A batch whose id is already committed is skipped,
-so rerunning a job or replaying a streaming epoch changes nothing. Reading the
-table resolves, per key, the version with the greatest order column over all
-committed batches (merge on read) and drops keys whose latest version is marked
-deleted. Because resolution is by the order column, batches may arrive in any
-order and late, older versions never replace newer ones.
-
-``CountsTable`` keeps a small aggregate (per hour, per cell) as one snapshot per
-committed batch, each computed from the previous snapshot plus the batch's deltas.
+"""Tables fed by batches that may arrive again, and in any order.
+
+Batches are only ever appended. ``KeyedTable`` keeps every version of a key and answers with
+the latest, so a batch that is stored twice, or in part and then as a whole, changes nothing.
+``CountsTable`` keeps the changes of each batch and adds them up when read. The changes of a
+batch are one small file, which appears whole or not at all; when a stop makes a batch run
+again, only one of its files counts.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from routewatch.session import local_path, path_exists
-
-
-def _list_names(spark: SparkSession, folder: str) -> list:
-    lp = local_path(folder)
-    if lp is not None:
-        return sorted(os.listdir(lp)) if os.path.isdir(lp) else []
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(jpath))
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file atomically (write aside, then rename)."""
-    lp = local_path(path)
-    if lp is not None:
-        os.makedirs(os.path.dirname(lp), exist_ok=True)
-        tmp = f"{lp}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w") as fh:
-            fh.write(text)
-        os.replace(tmp, lp)
-        return
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    fs.rename(tmp, target)
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    lp = local_path(path)
-    if lp is not None:
-        with open(lp) as fh:
-            return fh.read()
-    return "\n".join(r.value for r in spark.read.text(path).collect())
-
-
-class _CommitLog:
-    """Commit files ``_commits/<seq>-<kind>.json`` plus one marker per batch id.
-
-    Checking whether a batch was merged is one existence test, and a reader only
-    opens the commits from the latest base snapshot on, however long the history.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-
-    def _names(self) -> list:
-        return [n for n in _list_names(self.spark, f"{self.path}/_commits") if n.endswith(".json")]
-
-    def _marker(self, batch_id: str) -> str:
-        safe = "".join(ch if ch.isalnum() or ch in "-_.=" else "_" for ch in batch_id)
-        return f"{self.path}/_batches/{safe}"
-
-    def entries(self) -> list:
-        return [json.loads(_read_text(self.spark, f"{self.path}/_commits/{n}")) for n in self._names()]
-
-    def has(self, batch_id: str) -> bool:
-        return path_exists(self.spark, self._marker(batch_id))
-
-    def next_seq(self) -> int:
-        return 1 + max((int(n.split("-")[0].split(".")[0]) for n in self._names()), default=0)
-
-    def commit(self, batch_id: str, folder: str, seq: int, base: bool = False) -> None:
-        kind = "base" if base else "batch"
-        _write_text(self.spark, f"{self.path}/_commits/{seq:09d}-{kind}.json",
-                    json.dumps({"seq": seq, "batch": batch_id, "folder": folder, "base": base}))
-        _write_text(self.spark, self._marker(batch_id), str(seq))
-
-    def live(self) -> list:
-        """Entries a reader needs: the latest base snapshot and every batch after it."""
-        names = sorted(self._names())
-        bases = [i for i, n in enumerate(names) if n.endswith("-base.json")]
-        start = bases[-1] if bases else 0
-        return [json.loads(_read_text(self.spark, f"{self.path}/_commits/{n}")) for n in names[start:]]
+from routewatch.session import path_exists
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows under ``path``, none before the first batch."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 class KeyedTable:
-    """A table with one row per key, merged from batches of versions (see module doc)."""
+    """Versions of rows by key; the one with the greatest ``order`` column is valid."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, order: str):
         self.spark, self.path, self.schema, self.key, self.order = spark, path.rstrip("/"), schema, key, order
-        self.log = _CommitLog(spark, self.path)
-
-    def merge(self, versions: DataFrame, batch_id: str, deleted: str | None = None) -> bool:
-        """Merge a batch of versions; ``deleted`` names a boolean column marking removals.
-
-        Returns False when the batch was already merged.
-        """
-        if self.log.has(batch_id):
-            return False
-        cols = [f.name for f in self.schema.fields]
-        flag = F.col(deleted) if deleted else F.lit(False)
-        reduced = versions.select(*cols, flag.alias("_deleted")).groupBy(self.key).agg(
-            F.max_by(F.struct(*[c for c in cols if c != self.key], "_deleted"), F.col(self.order)).alias("v")
-        ).select(self.key, "v.*")
-        seq = self.log.next_seq()
-        folder = f"batches/{seq:09d}-{uuid.uuid4().hex[:8]}"
-        reduced.write.mode("overwrite").parquet(f"{self.path}/{folder}")
-        self.log.commit(batch_id, folder, seq)
-        return True
-
-    def batches(self) -> list:
-        return [e["batch"] for e in self.log.entries() if not e.get("base")]
-
-    def _resolved(self) -> DataFrame | None:
-        """Latest version per key (removals included) over the live batches."""
-        folders = [f"{self.path}/{e['folder']}" for e in self.log.live()]
-        if not folders:
-            return None
-        cols = [f.name for f in self.schema.fields]
-        stored = self.spark.read.parquet(*folders)
-        return stored.groupBy(self.key).agg(
-            F.max_by(F.struct(*[c for c in cols if c != self.key], "_deleted"), F.col(self.order)).alias("v")
-        ).select(self.key, "v.*")
+
+    def merge(self, versions: DataFrame) -> None:
+        versions.select(*self.schema.names).write.mode("append").parquet(self.path)
 
     def current(self) -> DataFrame:
-        """One row per key: its latest committed version, unless that version is a removal."""
-        resolved = self._resolved()
-        if resolved is None:
-            return self.spark.createDataFrame([], self.schema)
-        return resolved.where(~F.col("_deleted")).select(*[f.name for f in self.schema.fields])
-
-    def compact(self) -> None:
-        """Write the resolved table as a base snapshot; later reads start from it.
-
-        Removals are kept in the snapshot so that an older version arriving later
-        still loses to them. Earlier batch folders stay in place.
-        """
-        resolved = self._resolved()
-        if resolved is None:
-            return
-        seq = self.log.next_seq()
-        folder = f"bases/{seq:09d}-{uuid.uuid4().hex[:8]}"
-        resolved.write.mode("overwrite").parquet(f"{self.path}/{folder}")
-        self.log.commit(f"base-{seq}", folder, seq, base=True)
+        """One row per key: its latest version (one without an order comes before all others)."""
+        row = F.struct(*[c for c in self.schema.names if c != self.key])
+        latest = _stored(self.spark, self.path, self.schema).groupBy(self.key).agg(
+            F.max_by(row, F.struct(self.order)).alias("v"))
+        return latest.select(self.key, "v.*").select(*self.schema.names)
 
 
 class CountsTable:
-    """A small aggregate kept as one snapshot per committed batch of deltas."""
+    """Sums per group, kept as the changes that each batch made."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list, sums: list, schema: T.StructType):
         self.spark, self.path, self.keys, self.sums, self.schema = spark, path.rstrip("/"), keys, sums, schema
-        self.log = _CommitLog(spark, self.path)
+
+    def apply(self, deltas: DataFrame, batch_id: str) -> None:
+        """Add a batch of deltas (keys plus summed columns, one row per group)."""
+        deltas.select(*self.schema.names, F.lit(batch_id).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt")) \
+            .coalesce(1).write.mode("append").parquet(self.path)
 
     def current(self) -> DataFrame:
-        """The snapshot of the latest committed batch."""
-        names = sorted(self.log._names())
-        if not names:
-            return self.spark.createDataFrame([], self.schema)
-        last = json.loads(_read_text(self.spark, f"{self.path}/_commits/{names[-1]}"))
-        return self.spark.read.parquet(f"{self.path}/{last['folder']}")
-
-    def apply(self, deltas: DataFrame, batch_id: str) -> bool:
-        """Add a batch of deltas (keys plus summed columns); groups reaching zero rows vanish."""
-        if self.log.has(batch_id):
-            return False
-        merged = self.current().unionByName(deltas.select(*[f.name for f in self.schema.fields]))
-        new = merged.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sums]).where(
-            F.col(self.sums[0]) != 0)
-        new = new.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        seq = self.log.next_seq()
-        folder = f"snapshots/{seq:09d}-{uuid.uuid4().hex[:8]}"
-        new.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/{folder}")
-        self.log.commit(batch_id, folder, seq)
-        return True
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path.rstrip('/')}/_commits")
+        """The sums over all batches; groups that are back at zero rows are left out."""
+        fields = [*self.schema.fields, T.StructField("batch", T.StringType()), T.StructField("attempt", T.StringType())]
+        rows = _stored(self.spark, self.path, T.StructType(fields))
+        counted = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        sums = rows.join(counted, ["batch", "attempt"]).groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sums])
+        return sums.where(F.col(self.sums[0]) != 0).select(
+            *[F.col(f.name).cast(f.dataType) for f in self.schema.fields])

@@ -41,7 +41,7 @@ def start_alerts(spark: SparkSession, stream: DataFrame, table_path: str, checkp
     table = alert_table(spark, table_path)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        table.merge(batch, f"epoch-{epoch}")
+        table.merge(batch)
 
     deduped = high_alerts(stream).dropDuplicates(["alert_key"])
     writer = deduped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)

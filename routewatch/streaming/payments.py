@@ -4,15 +4,15 @@ The feed is read as a file stream with the declared schema. Deliveries may be
 repeated, corrected later or arrive late, so a transaction counts once, by its
 latest valid version:
 
-* ``start_ingest`` merges each micro-batch into a ``KeyedTable`` by txn_id; the
-  table resolves versions by ``ingested_at``, and each epoch commits once, so a
-  restart that replays an epoch changes nothing.
+* ``start_ingest`` adds the latest version of each micro-batch to a ``KeyedTable`` by
+  txn_id. Valid and invalid versions are stored alike, with the reason, so the clean table
+  and the quarantine always agree, and a repeated epoch changes nothing.
 * ``start_hourly_volume`` and ``start_cell_load`` keep, in Spark's state store
   (partitioned by txn_id and checkpointed), the latest version seen of each
   transaction. When a newer version arrives the operator emits a change record
   (previous and new version); the sink turns it into count deltas - minus one
   where the previous version counted, plus one where the new one counts - and
-  adds them to a small ``CountsTable``, once per epoch.
+  adds them to a small ``CountsTable``, where each epoch counts once.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from routewatch.functions.time import hour_of_day, log_amount, time_window
 from routewatch.operators import stress as st
 from routewatch.sources import schemas
 from routewatch.sources.keyed_table import CountsTable, KeyedTable
-from routewatch.sources.payments import failed_rule, latest_versions
+from routewatch.sources.payments import clean_from_latest, failed_rule, latest_versions, quarantine_from_latest
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, table: str | None = None,
@@ -54,34 +54,34 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 # ------------------------------------------------------------------ ingestion
 
-def clean_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, schemas.CLEAN_PAYMENTS, "txn_id", "ingested_at")
+VERSIONS = T.StructType([
+    *schemas.CLEAN_PAYMENTS.fields, T.StructField("raw_type", T.StringType()), T.StructField("reason", T.StringType())])
 
 
-def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str, quarantine_path: str,
-                     batch_id: str) -> bool:
-    """Merge one batch of deliveries into the clean table; quarantine its invalid latest versions."""
-    latest = latest_versions(deliveries).cache()
-    merged = clean_table(spark, table_path).merge(
-        latest.withColumn("_invalid", F.col("reason").isNotNull()), batch_id, deleted="_invalid")
-    if merged:
-        (latest.where(F.col("reason").isNotNull())
-         .select(*schemas.names(schemas.QUARANTINED_PAYMENTS))
-         .write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}"))
-    latest.unpersist()
-    return merged
+def _versions(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, VERSIONS, "txn_id", "ingested_at")
 
 
-def start_ingest(spark: SparkSession, stream: DataFrame, table_path: str, quarantine_path: str,
-                 checkpoint: str, available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
-    """Upsert every micro-batch of the feed into the clean table (exactly once per epoch).
+def clean_table(spark: SparkSession, path: str) -> DataFrame:
+    """Transactions whose latest version so far is valid."""
+    return clean_from_latest(_versions(spark, path).current())
 
-    The table is compacted every ``compact_every`` epochs.
-    """
+
+def quarantine_table(spark: SparkSession, path: str) -> DataFrame:
+    """Transactions whose latest version so far is invalid, with the reason."""
+    return quarantine_from_latest(_versions(spark, path).current())
+
+
+def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str) -> None:
+    """Merge one batch of deliveries; merging it again changes nothing."""
+    _versions(spark, table_path).merge(latest_versions(deliveries))
+
+
+def start_ingest(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Upsert every micro-batch of the feed into the table of transactions."""
     def sink(batch: DataFrame, epoch: int) -> None:
-        merged = merge_deliveries(spark, batch, table_path, quarantine_path, f"epoch-{epoch}")
-        if merged and compact_every and (epoch + 1) % compact_every == 0:
-            clean_table(spark, table_path).compact()
+        merge_deliveries(spark, batch, table_path)
 
     return _run(stream.writeStream.foreachBatch(sink), checkpoint, available_now)
 

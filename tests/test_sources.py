@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from routewatch.operators import stress as st
 from routewatch.sources import schemas
-from routewatch.sources.keyed_table import KeyedTable
+from routewatch.sources.keyed_table import CountsTable, KeyedTable
 from routewatch.sources.payments import clean_payments, ingestion_counts, quarantined_payments
 from routewatch.sources.tables import read_declared
-from routewatch.streaming.payments import clean_table, merge_deliveries
+from routewatch.streaming.payments import clean_table, merge_deliveries, quarantine_table
 
 T0 = dt.datetime(2024, 1, 1, 10, 0, 0)
 
@@ -64,37 +64,33 @@ def test_unknown_channel_raises(spark):
 
 def test_batches_merge_in_any_order_and_replays_change_nothing(spark):
     base = tempfile.mkdtemp(prefix="routewatch-keyed-")
-    table, quarantine = os.path.join(base, "clean"), os.path.join(base, "q")
+    table = os.path.join(base, "clean")
     feed = _feed(spark, ROWS)
     late = feed.where(F.col("ingested_at") > F.lit(T0))
     early = feed.where(F.col("ingested_at") <= F.lit(T0))
-    assert merge_deliveries(spark, late, table, quarantine, "b-late")
-    assert merge_deliveries(spark, early, table, quarantine, "b-early")
-    assert not merge_deliveries(spark, early, table, quarantine, "b-early")
-    got = sorted((r["txn_id"], r["amount"]) for r in clean_table(spark, table).current().collect())
-    want = sorted((r["txn_id"], r["amount"]) for r in clean_payments(feed).collect())
-    assert got == want
-    assert clean_table(spark, table).batches() == ["b-late", "b-early"]
+    for batch in (late, early, early):
+        merge_deliveries(spark, batch, table)
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(clean_table(spark, table)) == rows(clean_payments(feed))
+    assert rows(quarantine_table(spark, table)) == rows(quarantined_payments(feed))
 
 
-def test_keyed_table_removal(spark):
-    path = tempfile.mkdtemp(prefix="routewatch-keyed-")
+def test_keyed_table_takes_the_latest_version_in_any_order(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="routewatch-keyed-"), "table")
     schema = "k long, t long, v string, gone boolean"
-    table = KeyedTable(spark, path, spark.createDataFrame([], "k long, t long, v string").schema, "k", "t")
-    table.merge(spark.createDataFrame([(1, 1, "a", False), (2, 1, "b", False)], schema), "one", deleted="gone")
-    table.merge(spark.createDataFrame([(1, 2, None, True)], schema), "two", deleted="gone")
-    assert [r["k"] for r in table.current().collect()] == [2]
-
-
-def test_compaction_keeps_the_table_and_later_merges(spark):
-    path = tempfile.mkdtemp(prefix="routewatch-keyed-")
-    schema = "k long, t long, v string, gone boolean"
-    table = KeyedTable(spark, path, spark.createDataFrame([], "k long, t long, v string").schema, "k", "t")
-    table.merge(spark.createDataFrame([(1, 1, "a", False), (2, 1, "b", False)], schema), "one", deleted="gone")
-    table.merge(spark.createDataFrame([(2, 3, None, True)], schema), "two", deleted="gone")
-    table.compact()
-    assert sorted((r["k"], r["v"]) for r in table.current().collect()) == [(1, "a")]
-    table.merge(spark.createDataFrame([(2, 2, "old", False), (1, 5, "new", False)], schema), "three",
-                deleted="gone")
-    assert sorted((r["k"], r["v"]) for r in table.current().collect()) == [(1, "new")]
-    assert table.batches() == ["one", "two", "three"]
+    table = KeyedTable(spark, path, spark.createDataFrame([], schema).schema, "k", "t")
+    assert table.current().isEmpty()
+    table.merge(spark.createDataFrame([(1, 1, "a", False), (2, 1, "b", False)], schema))
+    table.merge(spark.createDataFrame([(2, 3, None, True)], schema))
+    table.merge(spark.createDataFrame([(2, 2, "old", False), (1, 5, "new", False), (3, None, "c", False)], schema))
+    assert sorted((r["k"], r["v"]) for r in table.current().where("not gone").collect()) == [(1, "new"), (3, "c")]
+
+
+def test_a_batch_of_counts_that_runs_again_counts_once(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="routewatch-counts-"), "table")
+    schema = "hour int, n long"
+    table = CountsTable(spark, path, ["hour"], ["n"], spark.createDataFrame([], schema).schema)
+    first, second = ([(1, 10), (2, 4)], [(1, -3), (2, -4)])
+    for rows, batch in ((first, "epoch-0"), (first, "epoch-0"), (second, "epoch-1")):
+        table.apply(spark.createDataFrame(rows, schema), batch)
+    assert [tuple(r) for r in table.current().collect()] == [(1, 7)]

@@ -48,12 +48,12 @@ def test_ingest_and_hourly_counts_resume_without_loss_or_doubles(spark, odd):
     landing, inbox = os.path.join(base, "landing"), os.path.join(base, "inbox")
     os.makedirs(inbox)
     raw, n_days = _stage_days(spark, odd, landing)
-    table, quarantine = os.path.join(base, "clean"), os.path.join(base, "quarantine")
+    table = os.path.join(base, "clean")
     hourly = os.path.join(base, "hourly")
 
     def start_both():
         stream = sp.read_stream(spark, inbox, schemas.RAW_PAYMENTS, max_files=3)
-        a = sp.start_ingest(spark, stream, table, quarantine, os.path.join(base, "ck-ingest"))
+        a = sp.start_ingest(spark, stream, table, os.path.join(base, "ck-ingest"))
         stream = sp.read_stream(spark, inbox, schemas.RAW_PAYMENTS, max_files=5)
         b = sp.start_hourly_volume(spark, stream, hourly, os.path.join(base, "ck-hourly"))
         _wait(a)
@@ -66,7 +66,7 @@ def test_ingest_and_hourly_counts_resume_without_loss_or_doubles(spark, odd):
     start_both()
 
     expected = clean_payments(raw)
-    got = sp.clean_table(spark, table).current()
+    got = sp.clean_table(spark, table)
     assert_same(got.select(*schemas.names(schemas.CLEAN_PAYMENTS)), expected.toPandas())
     counts = sp.CountsTable(spark, hourly, ["hour_of_day"], ["n"], sp.HOURLY_SCHEMA).current()
     assert_same(counts, hourly_volume(with_time_features(expected)).toPandas())
