@@ -87,33 +87,46 @@ def articles(root: Node) -> list[Node]:
     return [root]
 
 
-def subtree_hashes(top: Node) -> dict[int, int]:
-    """Hash of every element below ``top`` by its id(), from its tags and words.
+def block_hashes(root: Node) -> dict[int, int]:
+    """Hash of every block element below ``root`` by its id(), from its tags and words.
 
-    Inside an article only parts without paragraphs or headings are hashed: articles
-    published twice on a site must not count as its template.
+    Inline elements have none: a word set in bold is text, however often it recurs. What is
+    set apart is passed over, as it is never text, and so are blocks without words.
     """
     hashes: dict[int, int] = {}
 
-    def walk(node: Node) -> tuple[bytes, bool]:
-        state, prose = blake2b(node.tag.encode(), digest_size=8), node.tag in PROSE
+    def walk(node: Node) -> bytes:
+        state, filled = blake2b(node.tag.encode(), digest_size=8), False
         for part in node.parts:
-            if isinstance(part, Node):
-                own, has_prose = walk(part)
-                prose |= has_prose
-            else:
+            if not isinstance(part, Node):
                 own = " ".join(part.split()).encode("utf-8", "replace")
+            elif part.apart:
+                continue
+            else:
+                own = walk(part)
+            filled |= bool(own)
             state.update(own + b"\0")
-        if node.parts and node is not top and not (prose and top.tag):
+        if not filled:
+            return b""
+        if node.tag in BLOCK:
             hashes[id(node)] = int.from_bytes(state.digest(), "little", signed=True)
-        return state.digest(), prose
+        return state.digest()
 
-    walk(top)
+    walk(root)
     return hashes
 
 
-def blocks(top: Node, hashes: dict[int, int], template: set[int]) -> Iterator[str]:
-    """Texts of the blocks below ``top`` in page order, without what is set apart or template."""
+def drop_blocks(root: Node, template: set[int]) -> None:
+    """Replace the blocks with these hashes by empty ones, which still separate what is around them."""
+    hashes, open_ = block_hashes(root), [root]
+    while open_:
+        node = open_.pop()
+        node.parts = [Node("div") if isinstance(x, Node) and hashes.get(id(x)) in template else x for x in node.parts]
+        open_ += [x for x in node.parts if isinstance(x, Node)]
+
+
+def blocks(top: Node) -> Iterator[str]:
+    """Texts of the blocks below ``top`` in page order, without what is set apart."""
     line: list[str] = []
 
     def walk(node: Node) -> Iterator[str]:
@@ -122,7 +135,7 @@ def blocks(top: Node, hashes: dict[int, int], template: set[int]) -> Iterator[st
                 line.append(part)
             elif part.tag == "br":
                 line.append(" ")
-            elif not part.apart and hashes.get(id(part)) not in template:
+            elif not part.apart:
                 if part.tag in BLOCK:
                     yield from flush()
                 yield from walk(part)
@@ -137,3 +150,8 @@ def blocks(top: Node, hashes: dict[int, int], template: set[int]) -> Iterator[st
 
     yield from walk(top)
     yield from flush()
+
+
+def page_text(root: Node) -> str:
+    """The text of the page's articles, one block a line."""
+    return "\n".join(line for top in articles(root) for line in blocks(top))

@@ -187,6 +187,16 @@ def test_page_text_leaves_out_template_and_reader_comments(spark):
     assert (found[10], found[11], found[12]) == ("", "", "Head\na\nb")
 
 
+def test_page_text_keeps_words_and_items_that_recur_on_some_pages(spark):
+    """Made-up pages: the same words in bold on all of them, the same list item on a few."""
+    page = "<body><article><h1>Title {0}</h1><p>Some <b>bold words</b> of {0}.</p>{1}</article></body>"
+    item = "<ul><li>Salt</li><li>Item {}</li></ul>"
+    rows = [(i, "http://a.example/x", page.format(i, item.format(i) if i < 6 else "")) for i in range(20)]
+    found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Title 3\nSome bold words of 3.\nSalt\nItem 3"
+    assert found[9] == "Title 9\nSome bold words of 9."
+
+
 def test_licenses_name_the_wording_and_its_differences(spark):
     rows = [(1, "Prose.\nReleased under the MIT License."), (2, "Licensed under the Apache License, Version 3.0."),
             (3, "A driving licence is needed."), (4, None), (5, "")]
