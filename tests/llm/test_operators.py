@@ -197,6 +197,15 @@ def test_page_text_keeps_words_and_items_that_recur_on_some_pages(spark):
     assert found[9] == "Title 9\nSome bold words of 9."
 
 
+def test_page_text_drops_notices_but_not_republished_articles(spark):
+    """Made-up pages: a notice with a paragraph in every article, and one article published often."""
+    page = "<body><article><h1>Title {0}</h1><p>About {0}.</p><div class='x'><p>Read our <em>terms</em>.</p></div></article></body>"
+    rows = [(i, "http://a.example/x", page.format(i if i < 20 else "again")) for i in range(60)]
+    found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Title 3\nAbout 3."
+    assert found[30] == "Title again\nAbout again."
+
+
 def test_licenses_name_the_wording_and_its_differences(spark):
     rows = [(1, "Prose.\nReleased under the MIT License."), (2, "Licensed under the Apache License, Version 3.0."),
             (3, "A driving licence is needed."), (4, None), (5, "")]
