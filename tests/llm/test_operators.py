@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from itertools import combinations
 
 import duckdb
@@ -211,7 +212,21 @@ def test_licenses_name_the_wording_and_its_differences(spark):
             (3, "A driving licence is needed."), (4, None), (5, "")]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.line, r.license, tuple(r.differs)) for r in found} == {
-        (1, 1, "MIT", ()), (2, 0, "Apache-2.0", ("2.0", "3.0"))}
+        (1, 1, "MIT", ()), (2, 0, "unknown", ("2.0", "3.0"))}  # there is no such version
+
+
+def test_licenses_are_found_over_wrapped_lines():
+    notices = {
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+               "documentation files (the Software), to deal in the Software without restriction",
+        "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+               "the following conditions are met:",
+        "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+                   "Public License as published by the Free Software Foundation, either version 3 of the License, or later."}
+    scanner = licenses.Scanner(licenses.TEMPLATES)
+    for width in (30, 72, 80, 1000):
+        text = "\n".join("Some prose.\n" + textwrap.fill(notice, width, initial_indent="# ", subsequent_indent="# ") for notice in notices.values())
+        assert [(row[1], row[4]) for row in scanner.find(text)] == [(name, []) for name in notices]
 
 
 @pytest.fixture(scope="module")
