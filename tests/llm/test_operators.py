@@ -229,6 +229,18 @@ def test_licenses_are_found_over_wrapped_lines():
         assert [(row[1], row[4]) for row in scanner.find(text)] == [(name, []) for name in notices]
 
 
+def test_licenses_without_a_wording_are_unknown():
+    scanner = licenses.Scanner(licenses.TEMPLATES)
+    texts = {"Released under the ISC License.": ["isc", "mit"], "Licensed under CC BY-ND 4.0.": None,
+             "This work is licensed under the GNU General Public License, version 2.": ["2", "3"],
+             "This work is licensed under the GNU Lesser General Public License, version 3.": ["lesser"]}
+    for text, differs in texts.items():
+        (row,) = scanner.find("Prose.\n" + text + "\nMore prose.")
+        assert row[:2] == (1, "unknown") and (differs is None or row[4] == differs)
+    both = scanner.find("Released under the MIT License.\nLicensed under CC BY 4.0.")
+    assert [row[:2] for row in both] == [(0, "MIT"), (1, "CC-BY-4.0")]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented prose; some in capitals (poor), some with made-up insults (toxic)."""
