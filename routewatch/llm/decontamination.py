@@ -1,14 +1,14 @@
 """Benchmark decontamination: item-sized windows compared by SimHash, then exactly.
 
-For every benchmark item, windows of its length in words are looked for in all texts.
-A window's fingerprint sums the bits of its five-word shingles. Fingerprints are compared
+For every benchmark item, windows of its length in words are looked for in all texts; a
+text shorter than the item is one window. A window's fingerprint sums the bits of its five-word shingles. Fingerprints are compared
 block by block: two that differ in at most ``RADIUS`` of 64 bits differ in at most one bit
 in some block of eight, so looking up each block and its one-bit neighbours misses none
 within the radius. Candidates are verified by the exact weighted Jaccard similarity of
 their shingles, where shingles that many items share weigh less.
 
-A window without any shingle of an item has similarity 0 with all of them, so only
-windows around such shingles get a fingerprint. Items under five words have no shingle and
+A window without any shingle of an item has similarity 0 with it, so only windows around
+such shingles get a fingerprint, and only items that hold one of them are looked up. Items under five words have no shingle and
 are not looked for: a phrase that short says nothing about contamination. Null and empty
 texts hold no window. The items are taken in blocks of ``ITEMS_PER_BLOCK``, one pass each,
 which bounds what is sent to the executors.
@@ -17,6 +17,7 @@ which bounds what is sent to the executors.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -51,13 +52,20 @@ class Items:
     def __init__(self, ids: list[int], texts: list[str]):
         words, starts = word_hashes(texts)
         own = [(i, rolling(words[a:b], SIZE)) for i, a, b in zip(ids, starts[:-1], starts[1:]) if b - a >= SIZE]
-        every, holders = np.unique(np.concatenate([np.unique(s) for _, s in own] or [np.zeros(0, np.uint64)]), return_counts=True)
+        own.sort(key=lambda item: len(item[1]))
+        sets = [np.unique(s) for _, s in own]
+        held = np.concatenate(sets or [np.zeros(0, np.uint64)])
+        order = np.argsort(held, kind="stable")
+        every, first, holders = np.unique(held[order], return_index=True, return_counts=True)
         self.known, self.weight = every, 1.0 / np.maximum(holders, 1)
+        # the items that hold the k-th known shingle, as places in own: holders[first[k]:first[k + 1]]
+        self.holders = np.repeat(np.arange(len(own)), [len(x) for x in sets])[order]
+        self.first = np.append(first, len(held))
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[every & np.uint64(0xFFFFF)] = True
         self.by_length: dict[int, tuple] = {}
-        for length in sorted({len(s) for _, s in own}):
-            rows = [(i, s) for i, s in own if len(s) == length]
+        for length, group in groupby(own, lambda item: len(item[1])):
+            rows = list(group)
             marks = np.vstack([fingerprints(running_bits(s), np.array([0]), length) for _, s in rows])
             # per block and value: the items whose block has that value or differs in one bit
             blocks = [np.isin(np.arange(256, dtype=np.uint8)[:, None] ^ marks[:, k], _NEIGHBOURS) for k in range(8)]
@@ -96,19 +104,25 @@ class Items:
         for group in np.split(hits, gaps):  # far apart: each with its own surroundings
             offset = max(int(group[0]) - longest, 0)
             part = shingles[offset:int(group[-1]) + longest + 1]
-            sums, group = running_bits(part), group - offset
+            at = np.unique(np.searchsorted(self.known, shingles[group]))
+            holders = np.unique(np.concatenate([self.holders[self.first[k]:self.first[k + 1]] for k in at]))
+            sums, group, end = running_bits(part), group - offset, 0
             for length, (ids, own, marks, blocks) in self.by_length.items():
-                if length > len(part):
-                    break
+                begin, end = end, end + len(ids)
+                some = holders[slice(*np.searchsorted(holders, (begin, end)))] - begin
+                if not len(some):
+                    continue
+                length = min(length, len(part))  # only a text shorter than the item has a shorter part
                 near = np.zeros(len(part) + 2, np.int32)
                 np.add.at(near, np.maximum(group - length + 1, 0), 1)
                 np.add.at(near, group + 1, -1)
                 starts = np.flatnonzero(np.cumsum(near[:len(part) - length + 1]) > 0)
                 windows = fingerprints(sums, starts, length)
-                candidates = np.zeros((len(starts), len(ids)), bool)
+                candidates = np.zeros((len(starts), len(some)), bool)
                 for b in range(8):
-                    candidates |= blocks[b][windows[:, b]]
+                    candidates |= blocks[b][windows[:, b, None], some]
                 at, k = np.nonzero(candidates)
+                k = some[k]
                 close = np.bitwise_count(marks[k] ^ windows[at]).sum(1) <= RADIUS
                 for start, item in zip(starts[at[close]], k[close]):
                     value = self.similarity(part[start:start + length], own[item])

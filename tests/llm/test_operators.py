@@ -143,6 +143,12 @@ def test_benchmark_passages_are_found_whole_and_edited(spark):
     assert sorted((r.doc_id, r.item_id, r.first_word) for r in found) == [(1, 2, 300), (2, 5, 299), (3, 7, 0)]
 
 
+def test_benchmark_items_are_found_in_texts_shorter_than_they_are():
+    item = words(random.Random(4), 60)
+    found = decontamination.Items([7], [" ".join(item)]).find([" ".join(item[:-1]), " ".join(item[:20])], 0.8)
+    assert [hit[:4] for hit in found] == [(0, 7, 0, 59)]
+
+
 def test_transducer_gives_the_library_tokens(spark, docs, texts):
     tiktoken = pytest.importorskip("tiktoken")
     if "TOKENIZER_DIR" not in os.environ:
