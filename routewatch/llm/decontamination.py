@@ -2,9 +2,9 @@
 
 For every benchmark item, windows of its length in words are looked for in all texts; a
 text shorter than the item is one window. A window's fingerprint sums the bits of its five-word shingles. Fingerprints are compared
-block by block: two that differ in at most ``RADIUS`` of 64 bits differ in at most one bit
-in some block of eight, so looking up each block and its one-bit neighbours misses none
-within the radius. Candidates are verified by the exact weighted Jaccard similarity of
+block by block: two that differ in at most ``RADIUS`` of 64 bits differ in at most two bits
+in some block of eight, so looking up each block and its neighbours up to two bits away
+misses none within the radius. Candidates are verified by the exact weighted Jaccard similarity of
 their shingles, where shingles that many items share weigh less.
 
 A window without any shingle of an item has similarity 0 with it, so only windows around
@@ -28,11 +28,11 @@ from routewatch.llm import bit_filter, tables
 from routewatch.llm.shingles import chunks, rolling, word_hashes
 
 SIZE = 5
-RADIUS = 15
+RADIUS = 23
 SIMILARITY = 0.8
 ITEMS_PER_BLOCK = 20_000
 
-_NEIGHBOURS = np.array([0, *(1 << k for k in range(8))], np.uint8)
+_NEIGHBOURS = np.array([v for v in range(256) if v.bit_count() <= 2], np.uint8)
 
 
 def running_bits(shingles: np.ndarray) -> np.ndarray:
@@ -67,7 +67,7 @@ class Items:
         for length, group in groupby(own, lambda item: len(item[1])):
             rows = list(group)
             marks = np.vstack([fingerprints(running_bits(s), np.array([0]), length) for _, s in rows])
-            # per block and value: the items whose block has that value or differs in one bit
+            # per block and value: the items whose block has that value or differs in up to two bits
             blocks = [np.isin(np.arange(256, dtype=np.uint8)[:, None] ^ marks[:, k], _NEIGHBOURS) for k in range(8)]
             self.by_length[length] = ([i for i, _ in rows], [np.sort(s) for _, s in rows], marks, blocks)
 

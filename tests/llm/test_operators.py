@@ -149,6 +149,14 @@ def test_benchmark_items_are_found_in_texts_shorter_than_they_are():
     assert [hit[:4] for hit in found] == [(0, 7, 0, 59)]
 
 
+def test_benchmark_items_with_a_word_changed_are_all_found():
+    rng = random.Random(5)
+    items = [words(rng, 50) for _ in range(1000)]
+    edited = [" ".join([*words(rng, 9), *item[:25], "changed", *item[26:], *words(rng, 9)]) for item in items]
+    found = decontamination.Items(list(range(1000)), [" ".join(item) for item in items]).find(edited, 0.8)
+    assert [hit[:2] for hit in found] == [(i, i) for i in range(1000)]
+
+
 def test_transducer_gives_the_library_tokens(spark, docs, texts):
     tiktoken = pytest.importorskip("tiktoken")
     if "TOKENIZER_DIR" not in os.environ:
