@@ -2,7 +2,8 @@
 
 ``LineIndex`` keeps, in stored tables, which documents hold which line (the exact
 references) and, sharded by the line's hash, a cuckoo filter of all known lines. A new
-batch asks the filters first: only lines they may know are looked up in the exact table.
+batch asks the filters first: only lines they may know are looked up in the exact table,
+which decides. Every line has one mark, in the filter of the batch that brought it.
 Unlike a Bloom filter, a cuckoo filter can forget a line, so documents can be removed
 again and lines they had claimed return to the next document that holds them.
 
@@ -18,7 +19,7 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewatch.llm import bit_filter, tables
@@ -108,55 +109,75 @@ def line_references(docs: DataFrame) -> DataFrame:
 class LineIndex:
     """Reference counts of lines over documents that come and go.
 
-    Every batch adds one filter per shard, for the lines that no earlier filter knew.
+    Every batch adds one filter per shard, for the lines that are new with it.
     """
 
     def __init__(self, spark: SparkSession, shards: int = 1):
-        self.shards = shards
+        self.shards, self.batches = shards, 0
         self.references = spark.createDataFrame([], "doc_id long, line binary")
-        self.counts = spark.createDataFrame([], "line binary, holders long, first_id long")
-        self.filters = spark.createDataFrame([], "shard int, filter binary")
+        self.counts = spark.createDataFrame([], "line binary, holders long, first_id long, batch int")
+        self.filters = spark.createDataFrame([], "batch int, shard int, filter binary")
 
-    def _ask(self, lines: DataFrame, forget: bool = False) -> DataFrame:
-        """Of the distinct lines those that the filters may know; the filters then learn or forget them."""
+    def _shard(self) -> Column:
+        return F.pmod(F.xxhash64("line"), F.lit(self.shards)).cast("int").alias("shard")
 
-        def asked(key: tuple, own: pd.DataFrame, kept: pd.DataFrame) -> pd.DataFrame:
-            hashes = [int.from_bytes(line[:8], "little") for line in own["line"]]
+    def _ask(self, lines: DataFrame) -> DataFrame:
+        """Of the distinct lines those that the filters may know."""
+
+        def asked(own: pd.DataFrame, kept: pd.DataFrame) -> pd.DataFrame:
             filters = [CuckooFilter.frombytes(data) for data in kept["filter"]]
-            holder = [next((f for f in filters if h in f), None) for h in hashes]
-            if forget:
-                for h, f in zip(hashes, holder):
-                    if f is not None:
-                        f.remove(h)
-            elif new := [h for h, f in zip(hashes, holder) if f is None]:
-                filters.append(CuckooFilter.of(new))
-            known = own["line"][[f is not None for f in holder]]
-            return pd.concat([pd.DataFrame({"shard": key[0], "line": known, "filter": None}),
-                              pd.DataFrame({"shard": key[0], "line": None, "filter": [f.tobytes() for f in filters]})])
-
-        shard = F.pmod(F.xxhash64("line"), F.lit(self.shards)).cast("int").alias("shard")
-        rows = tables.stored(
-            lines.select(shard, "line").groupBy("shard").cogroup(self.filters.groupBy("shard"))
-            .applyInPandas(asked, "shard int, line binary, filter binary"), "filters")
-        self.filters = rows.where("filter is not null").select("shard", "filter")
-        return rows.where("line is not null").select("line")
+            return own.loc[[any(_hash(line) in f for f in filters) for line in own["line"]], ["line"]]
+
+        return lines.select(self._shard(), "line").groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInPandas(
+            asked, "line binary")
+
+    def _learn(self, lines: DataFrame) -> None:
+        """Add this batch's filters, made of lines that are new."""
+        batch = self.batches
+
+        def learnt(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
+            made = CuckooFilter.of([_hash(line) for line in own["line"]])
+            return pd.DataFrame({"batch": [batch], "shard": [key[0]], "filter": [made.tobytes()]})
+
+        self.filters = self.filters.unionByName(tables.stored(
+            lines.select(self._shard(), "line").groupBy("shard").applyInPandas(learnt, self.filters.schema), "filters"))
+
+    def _forget(self, lines: DataFrame) -> None:
+        """Take the marks of lines, with their batch, out of the filters."""
+
+        def forgotten(own: pd.DataFrame, kept: pd.DataFrame) -> pd.DataFrame:
+            filters = [CuckooFilter.frombytes(data) for data in kept["filter"]]
+            for line in own["line"]:
+                filters[0].remove(_hash(line))
+            return kept.assign(filter=[f.tobytes() for f in filters])
+
+        self.filters = tables.stored(
+            lines.select("batch", self._shard(), "line").groupBy("batch", "shard")
+            .cogroup(self.filters.groupBy("batch", "shard")).applyInPandas(forgotten, self.filters.schema), "filters")
 
     def insert(self, docs: DataFrame) -> None:
         """Add the lines of new documents."""
         new = tables.stored(line_references(docs), "references")
         counted = _count(new)
-        known = self._ask(counted.select("line"))
-        merged = counted.unionByName(self.counts.join(known, "line", "left_semi")).groupBy("line").agg(
-            F.sum("holders").alias("holders"), F.min("first_id").alias("first_id"))
-        self.counts = tables.stored(merged.unionByName(self.counts.join(known, "line", "left_anti")), "counts")
+        batch = F.lit(self.batches).alias("batch")
+        if self.batches:
+            known = tables.stored(self.counts.join(self._ask(counted.select("line")), "line", "left_semi"), "known_lines")
+            self._learn(counted.join(known, "line", "left_anti"))
+            merged = counted.select("*", batch).unionByName(known).groupBy("line").agg(
+                F.sum("holders").alias("holders"), F.min("first_id").alias("first_id"), F.min("batch").alias("batch"))
+            self.counts = tables.stored(merged.unionByName(self.counts.join(known, "line", "left_anti")), "counts")
+        else:
+            self._learn(counted)
+            self.counts = counted.select("*", batch)
         self.references = self.references.unionByName(new)
+        self.batches += 1
 
     def remove(self, ids: DataFrame) -> None:
         """Take out documents (a column doc_id); their lines pass to the next document that holds them."""
         gone = tables.stored(self.references.join(ids, "doc_id", "left_semi").select("line").distinct(), "gone")
         self.references = tables.stored(self.references.join(ids, "doc_id", "left_anti"), "references")
-        left = _count(self.references.join(gone, "line", "left_semi"))
-        self._ask(gone.join(left, "line", "left_anti"), forget=True)
+        left = _count(self.references.join(gone, "line", "left_semi")).join(self.counts.select("line", "batch"), "line")
+        self._forget(self.counts.join(gone, "line", "left_semi").join(left, "line", "left_anti"))
         self.counts = tables.stored(self.counts.join(gone, "line", "left_anti").unionByName(left), "counts")
 
     def dropped(self) -> DataFrame:
@@ -191,6 +212,10 @@ def _count(references: DataFrame) -> DataFrame:
         F.count("*").alias("holders"), F.min("doc_id").alias("first_id")), "line_counts")
 
 
+def _hash(line: bytes) -> int:
+    return int.from_bytes(line[:8], "little")
+
+
 def line_key(line: str) -> bytes | None:
     """The key of a line as in ``line_references``."""
     key = line.strip(tables.SPACES)

@@ -130,6 +130,23 @@ def test_repeated_lines_match_sql_and_can_be_undone(spark, docs, texts):
     assert state(index, first) == before == in_duckdb(line_dedup.REPEATED_LINES, [t for t in texts if t[0] % 2 == 0])
 
 
+def test_lines_with_equal_marks_are_forgotten_one_by_one(spark):
+    marks: dict[bytes, str] = {}
+    for i in range(100_000):  # two lines that a small filter cannot tell apart
+        one, other = marks.setdefault(line_dedup.line_key(f"line number {i}")[6:8], f"line number {i}"), f"line number {i}"
+        if one != other:
+            break
+    docs = spark.createDataFrame([(1, one), (2, other), (3, one), (4, other)], "doc_id long, text string")
+    for gone, left, again in ((2, 1, 3), (1, 2, 4)):
+        index = line_dedup.LineIndex(spark)
+        index.insert(docs.where("doc_id = 1"))
+        index.insert(docs.where("doc_id = 2"))
+        index.remove(docs.where(f"doc_id = {gone}").select("doc_id"))
+        index.insert(docs.where(f"doc_id = {again}"))
+        kept = {r.doc_id: r.n_dropped for r in index.clean(docs.where(f"doc_id in ({left}, {again})")).collect()}
+        assert kept == {left: 0, again: 1}
+
+
 def test_benchmark_passages_are_found_whole_and_edited(spark):
     rng = random.Random(3)
     items = [(i, " ".join(words(rng, 20 + i))) for i in range(12)] + [(90, None), (91, "too short")]
