@@ -4,9 +4,11 @@ The kernel compares two words by the letter triples they share in order, each we
 down by the letters that stand between; its third power, a kernel as well, sets close
 matches apart from chance ones. An insult with letters inserted, left out or
 spread over single letters keeps most of its triples. Landmarks are fragments that mark
-labelled toxic texts. A sentence is described by how fully its best word matches each
-landmark, a text by its best sentence; the landmarks' own kernel matrix turns that into
-coordinates in which a support vector machine draws a straight border.
+labelled toxic texts. A text is described by how fully its best word matches each landmark;
+the landmarks' own kernel matrix turns that into coordinates in which a support vector
+machine draws a straight border. Texts are not split into sentences, as labels are given
+for whole texts and do not say which sentence is toxic. So a very long text can add up weak
+matches from unrelated places.
 
 Word counts for choosing landmarks come from the labelled documents, of which at most
 ``MAX_LABELLED`` are used. Scoring reads every text as a whole, in one pass without a
