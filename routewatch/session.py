@@ -73,6 +73,7 @@ class RunFolder:
         self.spark = spark
         self.job = job
         self.path = f"{base}/routewatch/{job}/{stamp}-{uuid.uuid4().hex[:10]}"
+        self._written: set = set()
 
     def table(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -85,8 +86,17 @@ class RunFolder:
         """
         target = self.table(name)
         df.write.mode("overwrite").parquet(target)
+        self._written.add(name)
         return self.spark.read.parquet(target)
 
+    def discard(self, name: str) -> None:
+        """Delete a table that this run stored with ``materialize`` and that nothing reads any more."""
+        if name not in self._written:
+            raise ValueError(f"{name} is not a stored table of this run")
+        fs, target = _file_system(self.spark, self.table(name))
+        fs.delete(target, True)
+        self._written.remove(name)
+
 
 def _file_system(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that Spark uses for ``path``, and the path for it."""
