@@ -2,21 +2,9 @@
 
 Two texts link when their sets share at least four fifths of their union. All sets are
 put in one global order, widespread shingles last. Sets that link then share a shingle
-among their first fifth, so only documents that meet there are compared:
-
-1. Equal sets are one class from the start, however many copies there are.
-2. Where classes meet, each is compared with one leader only, the one that shares most of
-   its shingles with others, and what links becomes one component. Around an original, this
-   joins most of its edited copies with one comparison each.
-3. Where few classes meet that are still in different components, they are compared with
-   each other, unless too few shingles remain after the shared one to reach the threshold.
-4. Where many do, each is reduced to its differences from the leader. Two sets that link,
-   but not both with the leader, share many of these differences, so they must share one of
-   the first few. Only such pairs are compared, not all pairs of the crowd.
-
-Comparisons go through a prefix tree of the ordered sets. Neighbours in it share the
-overlap of their common beginning, and a branch is left as soon as what remains cannot
-reach the threshold. No link between different texts is lost.
+among their first fifth, so only documents that meet there are compared. Equal sets are one
+class from the start, however many copies there are. ``set_links`` compares the classes
+that meet, by walks through a prefix tree, and no link between different texts is lost.
 
 Null or empty texts have no shingles and are linked with nothing. Texts under five words
 are one shingle, the whole sequence. An empty table gives an empty result.
@@ -24,30 +12,17 @@ are one shingle, the whole sequence. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewatch.llm import bit_filter, tables
-from routewatch.llm.components import components
+from routewatch.llm.set_links import MAX_WIDESPREAD, GlobalOrder, SetLinks, beside, of_documents
 from routewatch.llm.shingles import chunks, mix, shingle_sets
 
-#: Widespread shingles that are put last; which ones changes the cost, never the result.
-MAX_WIDESPREAD = 100_000
-#: Up to so many classes at a shingle are compared directly, more by their differences from the leader.
-FEW = 100
-#: Sets compared with one leader in one task.
-BRANCH = 200
-
-
-def needed(n: np.ndarray | int, m: np.ndarray | int) -> np.ndarray | int:
-    """Smallest overlap with which sets of n and m shingles link (100 * both >= 80 * either)."""
-    return -(-4 * (n + m) // 9)
-
 
 def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame, np.ndarray]:
     """Per document its set's size and key; per key the smallest doc_id; the widespread shingles."""
@@ -77,37 +52,7 @@ def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame, np.ndarray]:
     return members, tables.stored(classes, "classes"), order
 
 
-class GlobalOrder:
-    """Puts shingles in the order all sets share: by hash, the widespread ones last.
-
-    Widespread shingles get the highest numbers, so that sorted sets are in this order.
-    """
-
-    def __init__(self, widespread: np.ndarray):
-        self.sorted = np.sort(widespread)
-        self.place = np.argsort(widespread, kind="stable")
-
-    def arrange(self, shingles: np.ndarray) -> np.ndarray:
-        if not len(self.sorted):
-            return shingles
-        at = np.minimum(np.searchsorted(self.sorted, shingles), len(self.sorted) - 1)
-        late = self.sorted[at] == shingles
-        last = np.uint64(2 ** 64 - MAX_WIDESPREAD) + self.place[at[late]].astype(np.uint64)
-        return np.concatenate([shingles[~late], np.sort(last)])
-
-
-def pack(shingles: np.ndarray) -> bytes:
-    """A sorted set as its compressed steps, highest bytes first: widespread shingles take few bytes."""
-    steps = np.diff(shingles, prepend=np.uint64(0)).astype(">u8")
-    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def unpack(data: bytes) -> np.ndarray:
-    steps = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy()
-    return np.cumsum(steps.view(">u8").ravel().astype(np.uint64), dtype=np.uint64)
-
-
-def _meetings(docs: DataFrame, classes: DataFrame, widespread: np.ndarray) -> DataFrame:
+def _meetings(docs: DataFrame, classes: DataFrame, widespread: np.ndarray, scratch: tables.Scratch) -> DataFrame:
     """Per shared early shingle and class (first_id): the set's size and the shingle's place in it."""
     shared = docs.sparkSession.sparkContext.broadcast(GlobalOrder(widespread))
 
@@ -132,120 +77,16 @@ def _meetings(docs: DataFrame, classes: DataFrame, widespread: np.ndarray) -> Da
                         "n": np.repeat(sizes, counts).astype(np.int32),
                         "place": np.concatenate([np.arange(c, dtype=np.int32) for c in counts])})
 
-    rows = tables.stored(docs.select("text").mapInPandas(
+    early_rows = scratch.stored(docs.select("text").mapInPandas(
         early, "shingle long, key long, n int, place int"), "early_shingles")
-    met = rows.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
+    met = early_rows.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
     met = tables.stored(met.select("shingle"), "met")
-    rows = bit_filter.only(rows, "shingle", met)
+    rows = bit_filter.only(early_rows, "shingle", met)
     ids = classes.select("key", "first_id", F.col("n").cast("int").alias("n"))
-    return tables.stored(rows.join(ids, ["key", "n"]).select("shingle", "first_id", "n", "place").distinct(), "meetings")
-
-
-def overlaps(probe: np.ndarray, ranked: list[np.ndarray]) -> list[bool]:
-    """Which of the sets link with ``probe``: a walk through the prefix tree of the ordered sets.
-
-    Taken in lexical order, each set continues from the beginning it shares with the one
-    before, whose overlap so far is kept.
-    """
-    walk = sorted(range(len(ranked)), key=lambda i: ranked[i][:64].tolist())
-    linked = [False] * len(ranked)
-    before, so_far = np.zeros(0, np.uint64), np.zeros(1, np.int64)
-    for i in walk:
-        own, least = ranked[i], needed(len(ranked[i]), len(probe))
-        if least > min(len(own), len(probe)):
-            continue
-        most = min(len(own), len(before))
-        differs = np.flatnonzero(own[:most] != before[:most])
-        depth = int(differs[0]) if len(differs) else most
-        path = so_far[:depth + 1]
-        while True:
-            if path[-1] + len(own) - depth < least or depth == len(own):
-                break
-            part = own[depth:depth + 128]
-            at = np.minimum(np.searchsorted(probe, part), len(probe) - 1)
-            path = np.concatenate([path, path[-1] + np.cumsum(probe[at] == part)])
-            depth += len(part)
-        linked[i] = depth == len(own) and path[-1] >= least
-        before, so_far = own[:depth], path
-    return linked
-
-
-def profile(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each of 256 equal ranges of hashes."""
-    return np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256).astype(np.uint32).tobytes()
-
-
-def _can_link(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose profiles allow a link: no range can add more than its smaller count.
-
-    Profiles are small, so most pairs are settled before any whole set is moved.
-    """
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("profile").alias(f"profile_{name}"))
-
-    def allowed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        read = lambda column: np.frombuffer(b"".join(column), np.uint32).reshape(-1, 256)
-        for batch in batches:
-            most = np.minimum(read(batch["profile_a"]), read(batch["profile_b"])).sum(1, dtype=np.int64)
-            yield batch.loc[9 * most >= 4 * (batch["n_a"] + batch["n_b"]).to_numpy(), ["a", "b"]]
-
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(allowed, "a long, b long")
-
-
-def _sets(docs: DataFrame, pairs: DataFrame, widespread: np.ndarray, profiles: bool) -> DataFrame:
-    """Size, profile (if asked for) and shingles of every document in the pairs (a, b)."""
-    shared = docs.sparkSession.sparkContext.broadcast(GlobalOrder(widespread))
-
-    def arranged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].tolist()
-            for a, b in chunks(texts):
-                sets = list(shingle_sets(texts[a:b]))
-                yield pd.DataFrame({"doc_id": batch["doc_id"][a:b].to_numpy(), "n": [len(s) for s in sets],
-                                    "profile": [profile(s) if profiles else None for s in sets],
-                                    "shingles": [pack(shared.value.arrange(s)) for s in sets]})
-
-    ids = tables.stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared_ids")
-    return tables.stored(bit_filter.only(docs.select("doc_id", "text"), "doc_id", ids).mapInPandas(
-        arranged, "doc_id long, n int, profile binary, shingles binary").dropDuplicates(["doc_id"]), "compared_sets")
-
-
-def _beside_leader(pairs: DataFrame, sets: DataFrame, work: Callable[[np.ndarray, pd.DataFrame], pd.DataFrame],
-                   schema: str) -> DataFrame:
-    """Calls ``work`` with the shingles of a leader ``b`` and the rows of up to some BRANCH of its members ``a``."""
-    sets = sets.select("doc_id", "shingles")
-    many = pairs.groupBy("b").agg(F.ceil(F.count("*") / BRANCH).cast("int").alias("parts"))
-    members = (pairs.join(many, "b").withColumn("part", F.pmod(F.xxhash64("a"), "parts").cast("int"))
-               .join(sets, pairs["a"] == sets["doc_id"]).select(*pairs.columns, "part", "parts", "shingles"))
-    leaders = many.select("b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(
-        sets, F.col("b") == sets["doc_id"]).select("b", "part", "shingles")
-
-    def by_part(group: pd.DataFrame) -> pd.DataFrame:
-        leads = group["a"].isna()
-        if not leads.any() or leads.all():
-            return work(np.zeros(0, np.uint64), group[:0])
-        return work(unpack(group["shingles"][leads].iloc[0]), group[~leads])
-
-    return members.unionByName(leaders, allowMissingColumns=True).groupBy("b", "part").applyInPandas(by_part, schema)
-
-
-def _links(docs: DataFrame, pairs: DataFrame, widespread: np.ndarray) -> DataFrame:
-    """Those of the pairs (a, b) of doc_ids that link; ``b`` leads."""
-    def compared(leader: np.ndarray, rows: pd.DataFrame) -> pd.DataFrame:
-        found = overlaps(leader, [unpack(s) for s in rows["shingles"]])
-        return rows.loc[np.array(found, bool), ["a", "b"]].astype("int64")
-
-    sets = _sets(docs, pairs, widespread, profiles=True)
-    pairs = tables.stored(_can_link(pairs, sets), "close_pairs")
-    return _beside_leader(pairs, sets, compared, "a long, b long")
-
-
-#: Two sets that first meet at this shingle can still link: enough shingles remain in both.
-REACH = "9 * least(n - place, other_n - other_place) >= 4 * (n + other_n)"
-
-
-def _beside(meetings: DataFrame, *keys: str) -> DataFrame:
-    return meetings.select(*keys, *[F.col(c).alias(f"other_{c}") for c in meetings.columns if c not in keys])
+    met_rows = rows.join(ids, ["key", "n"]).select(F.col("shingle").alias("point"), "first_id", "n", "place").distinct()
+    meetings = scratch.stored(met_rows, "meetings")
+    scratch.discard(early_rows)
+    return meetings
 
 
 def _leaders(meetings: DataFrame) -> DataFrame:
@@ -253,99 +94,17 @@ def _leaders(meetings: DataFrame) -> DataFrame:
     early = F.first("n") - F.ceil(F.first("n") * 4 / 5) + 1
     central = meetings.groupBy("first_id").agg((2 * F.count("*") - early).alias("central"))
     row = F.struct("central", F.xxhash64("first_id"), *meetings.columns)
-    leads = meetings.join(central, "first_id").groupBy("shingle").agg(F.max(row).alias("lead"))
-    return tables.stored(_beside(leads.select("lead.*").select(*meetings.columns), "shingle"), "leaders")
-
-
-def _led_pairs(meetings: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Every class with the leader of each of its shingles."""
-    pairs = meetings.join(leaders, "shingle").where("first_id <> other_first_id").where(REACH)
-    return pairs.select(F.col("first_id").alias("a"), F.col("other_first_id").alias("b")).distinct()
-
-
-def _still_apart(meetings: DataFrame, found: DataFrame) -> DataFrame:
-    """The meetings at shingles that hold several components, with the number ``k`` of classes there."""
-    placed = meetings.join(found, meetings["first_id"] == found["doc_id"], "left").select(
-        *meetings.columns, F.coalesce("component", "first_id").alias("component"))
-    placed = tables.stored(placed, "placed")
-    apart = placed.groupBy("shingle").agg(F.count("*").alias("k"), F.min("component").alias("low"),
-                                          F.max("component").alias("high")).where("low <> high")
-    return tables.stored(placed.join(apart.select("shingle", "k"), "shingle"), "apart")
-
-
-def _few_pairs(apart: DataFrame) -> DataFrame:
-    """Where few classes meet: all pairs in different components that can still link."""
-    few = apart.where(F.col("k") <= FEW).drop("k")
-    pairs = few.join(_beside(few, "shingle"), "shingle").where(
-        "first_id < other_first_id and component <> other_component").where(REACH)
-    return pairs.select(F.col("first_id").alias("a"), F.col("other_first_id").alias("b"))
-
-
-def first_differences(leader: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, int]:
-    """The first differences of a set from its leader, and the number of all.
-
-    The order is the same for all sets of a leader: what the leader lacks comes first. Sets x
-    and y with p and q differences, c of them in common, link when 9 * (p + q - 2 * c) is at
-    most the sum of their sizes. If y links with the leader and x does not, c is thus over
-    4 * q / 9, and at least p less a quarter of the size of x. One of so many common
-    differences is among those returned for both.
-    """
-    differences = np.concatenate([np.setdiff1d(own, leader, assume_unique=True), np.setdiff1d(leader, own, assume_unique=True)])
-    p, n = len(differences), len(own)
-    common = 4 * p // 9 + 1 if 9 * p <= n + len(leader) else max(1, p - n // 4)
-    return differences[:p - common + 1], p
-
-
-#: Two sets that first share a difference at this one can still link: enough differences remain in both.
-CLOSE = "18 * least(p - at, other_p - other_at) >= 9 * (p + other_p) - n - other_n"
-
-
-def _crowded_pairs(docs: DataFrame, apart: DataFrame, leaders: DataFrame, widespread: np.ndarray) -> DataFrame:
-    """Where many classes meet: pairs in different components that share an early difference from the leader."""
-    members = apart.where(F.col("k") > FEW).join(leaders, "shingle").where("first_id <> other_first_id").select(
-        F.col("first_id").alias("a"), F.col("other_first_id").alias("b"), "component").distinct()
-    members = tables.stored(members, "crowds")
-
-    def reduced(leader: np.ndarray, rows: pd.DataFrame) -> pd.DataFrame:
-        whole = (rows["parts"] == 1).all()  # then a difference that only one member has can be left out here
-        own = [unpack(s) for s in rows["shingles"]]
-        found = [first_differences(leader, s) for s in own]
-        counts = [len(d) for d, _ in found]
-        rows = pd.DataFrame({
-            "leader": np.repeat(rows["b"].to_numpy(np.int64), counts), "a": np.repeat(rows["a"].to_numpy(np.int64), counts),
-            "component": np.repeat(rows["component"].to_numpy(np.int64), counts),
-            "difference": np.concatenate([d for d, _ in found] or [leader[:0]]).view(np.int64),
-            "n": np.repeat(np.array([len(s) for s in own], np.int32), counts),
-            "p": np.repeat(np.array([p for _, p in found], np.int32), counts),
-            "at": np.concatenate([np.arange(c, dtype=np.int32) for c in counts] or [np.zeros(0, np.int32)])})
-        return rows[rows["difference"].duplicated(keep=False)] if whole else rows
-
-    rows = tables.stored(_beside_leader(members, _sets(docs, members, widespread, profiles=False), reduced,
-                                        "leader long, a long, component long, difference long, n int, p int, at int"), "differences")
-    pairs = rows.join(_beside(rows, "leader", "difference"), ["leader", "difference"]).where(
-        "a < other_a and component <> other_component").where(CLOSE)
-    return pairs.select("a", F.col("other_a").alias("b"))
+    leads = meetings.join(central, "first_id").groupBy("point").agg(F.max(row).alias("lead"))
+    return tables.stored(beside(leads.select("lead.*").select(*meetings.columns), "point"), "leaders")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per row of (doc_id, text): n_shingles, and component_id, the smallest doc_id linked to it."""
+    scratch = tables.Scratch(docs.sparkSession)
     members, classes, widespread = _classes(docs)
-    meetings = _meetings(docs, classes, widespread)
-
-    leaders = _leaders(meetings)
-    links = tables.stored(_links(docs, tables.stored(_led_pairs(meetings, leaders), "pairs"), widespread), "links")
-    found = components(links)
-    apart = _still_apart(meetings, found)
-    pairs = _few_pairs(apart).unionByName(_crowded_pairs(docs, apart, leaders, widespread)).distinct()
-    more = tables.stored(_links(docs, tables.stored(pairs, "pairs"), widespread), "links")
-    found = components(links.unionByName(more))
-
-    by_class = classes.join(found, classes["first_id"] == found["doc_id"], "left").select(
-        "key", "key2", F.coalesce("component", "first_id").alias("component_id"))
-    by_class = tables.stored(by_class, "class_components")
-    return members.join(by_class, ["key", "key2"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    meetings = _meetings(docs, classes, widespread, scratch)
+    found = SetLinks(docs, scratch, widespread=widespread).components(meetings, _leaders(meetings))
+    return of_documents(members, classes, found)
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

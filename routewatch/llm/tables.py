@@ -24,6 +24,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return RunFolder(df.sparkSession, "corpus").materialize(df, name)
 
 
+class Scratch:
+    """Helper tables of one computation, each deleted as soon as nothing reads it any more."""
+
+    def __init__(self, spark: SparkSession):
+        self.run = RunFolder(spark, "corpus")
+        self.names: list[tuple[DataFrame, str]] = []
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        name = f"{name}_{len(self.names)}"
+        self.names.append((self.run.materialize(df, name), name))
+        return self.names[-1][0]
+
+    def discard(self, *stored: DataFrame) -> None:
+        for frame, name in self.names:
+            if any(frame is s for s in stored):
+                self.run.discard(name)
+
+
 def bounded_sample(labels: DataFrame, label: str, most: int) -> DataFrame:
     """At most ``most`` labelled ids, always the same ones: those with the smallest hashes."""
     rows = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())

@@ -22,6 +22,7 @@ from routewatch.llm import (
     near_duplicates,
     page_text,
     quality,
+    set_links,
     toxicity,
     training_order,
 )
@@ -94,7 +95,7 @@ def test_near_duplicates_match_all_pairs(docs, texts):
 
 def test_near_duplicates_in_a_crowd_match_all_pairs(spark, monkeypatch):
     """Copies edited so much that many link only with each other, or with nothing."""
-    monkeypatch.setattr(near_duplicates, "FEW", 8)  # so that this small table holds crowds
+    monkeypatch.setattr(set_links, "FEW", 8)  # so that this small table holds crowds
     rng = random.Random(3)
     texts = []
     for _ in range(2):
