@@ -6,10 +6,14 @@ Every job takes these as defaults; callers may pass their own instances.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 # Channel codes a clean transaction may carry (the `type` column).
 CHANNELS = ("CASH_OUT", "PAYMENT", "CASH_IN", "TRANSFER", "DEBIT")
 
+# The time of step 0: steps count whole hours from here.
+FEED_START = datetime(2024, 1, 1)
+
 # Risk levels in display order; the index is the severity (High 0, Medium 1, Low 2).
 RISK_LEVELS = ("High", "Medium", "Low")
 

@@ -33,7 +33,7 @@ clean AS (
 )"""
 
 
-def _draw(salt: str) -> str:
+def draw(salt: str) -> str:
     """Keyed uniform draw of a transaction for a salt."""
     return (f"(('0x' || substr(md5('42:{salt}:' || txn_id::VARCHAR), 1, 13))::BIGINT::DOUBLE"
             " / 4503599627370496.0::DOUBLE)")
@@ -66,14 +66,14 @@ timed AS (
 ROUTED_CTE = TIME_CTE + "," + _intervals("route_iv", "channel_routes", "type", "route_id", "weight", "route_id") + f""",
 routed AS (
     SELECT t.*, r.outcome AS route_id FROM timed t
-    JOIN route_iv r ON t.type = r.k AND {_draw('route')} >= r.lo AND {_draw('route')} < r.hi
+    JOIN route_iv r ON t.type = r.k AND {draw('route')} >= r.lo AND {draw('route')} < r.hi
 )"""
 
 PROVIDED_CTE = ROUTED_CTE + "," + _intervals(
     "provider_iv", "route_providers", "route_id", "provider_id", "weight", "provider_id") + f""",
 provided AS (
     SELECT t.*, p.outcome AS provider_id FROM routed t
-    JOIN provider_iv p ON t.route_id = p.k AND {_draw('provider')} >= p.lo AND {_draw('provider')} < p.hi
+    JOIN provider_iv p ON t.route_id = p.k AND {draw('provider')} >= p.lo AND {draw('provider')} < p.hi
 )"""
 
 CELLS_CTE = """
@@ -118,11 +118,11 @@ banded AS (
 ),
 labelled AS (
     SELECT b.*, l.outcome AS failure_risk FROM banded b
-    LEFT JOIN label_iv l ON b.band = l.k AND {_draw('label')} >= l.lo AND {_draw('label')} < l.hi
+    LEFT JOIN label_iv l ON b.band = l.k AND {draw('label')} >= l.lo AND {draw('label')} < l.hi
 )"""
 
 TIMEOUT_EXPR = f"""(0.25::DOUBLE * stress_score + 0.02::DOUBLE *
-    (sqrt(-2.0::DOUBLE * ln(1.0::DOUBLE - {_draw('timeout1')})) * cos(2.0::DOUBLE * pi() * {_draw('timeout2')})))"""
+    (sqrt(-2.0::DOUBLE * ln(1.0::DOUBLE - {draw('timeout1')})) * cos(2.0::DOUBLE * pi() * {draw('timeout2')})))"""
 
 TIMEOUT_CTE = f"""
 timed_out AS (
@@ -206,7 +206,7 @@ banded AS (
 ),
 labelled AS (
     SELECT b.*, l.outcome AS failure_risk FROM banded b
-    LEFT JOIN label_iv l ON b.band = l.k AND {_draw('label')} >= l.lo AND {_draw('label')} < l.hi
+    LEFT JOIN label_iv l ON b.band = l.k AND {draw('label')} >= l.lo AND {draw('label')} < l.hi
 ),""" + TIMEOUT_CTE + """,
 enriched AS (
     SELECT txn_id, step, type, amount, log_amount, nameOrig, nameDest, route_id, provider_id,

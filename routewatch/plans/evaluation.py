@@ -35,6 +35,11 @@ def alarm_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.alarm_rates(_scores(spark, data_dir))
 
 
+def alarm_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """False alarm and missed incident rates at every possible High-risk alarm threshold."""
+    return mt.threshold_curve(_scores(spark, data_dir))
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline metrics side by side and the selected model."""
     return mt.compare_models(_scores(spark, data_dir), DEFAULT.models.auc_tolerance)

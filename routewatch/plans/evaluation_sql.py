@@ -110,3 +110,11 @@ SELECT model, auc, accuracy, false_alarm_rate, missed_rate,
     round_even(accuracy * 100, 1) AS accuracy_pct, round_even(false_alarm_rate * 100, 1) AS false_alarm_pct,
     round_even(missed_rate * 100, 1) AS missed_pct
 FROM comparison WHERE model IN (SELECT model FROM chosen)"""
+
+ALARM_THRESHOLD_CURVE = """
+WITH s AS (SELECT model, label = 0 AS high, probability[1] AS p FROM model_scores
+           WHERE label IS NOT NULL AND probability[1] IS NOT NULL)
+SELECT t.model, t.p AS threshold, count(*) FILTER (WHERE s.p >= t.p) AS n_alarms,
+    count(*) FILTER (WHERE NOT high AND s.p >= t.p) / nullif(count(*) FILTER (WHERE NOT high), 0) AS false_alarm_rate,
+    count(*) FILTER (WHERE high AND s.p < t.p) / nullif(count(*) FILTER (WHERE high), 0) AS missed_rate
+FROM (SELECT DISTINCT model, p FROM s) t JOIN s ON s.model = t.model GROUP BY t.model, t.p"""

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the forecast jobs return."""
 
+from routewatch.plans.enrichment_sql import ENRICHED_CTE
 from routewatch.plans.feature_table_sql import FEATURES_CTE
 
 _REASON = """
@@ -66,3 +67,19 @@ SELECT s.route, s.channel, s.time_window_label, b.provider, s.failure_risk, s.tr
     s.spike AS volume_spike_ratio, 100.0 * s.timeout AS timeout_pct, 100.0 * s.success AS success_pct,
     s.reason, s.recommended_action
 FROM sig s JOIN busiest b USING (route, channel, time_window_label)"""
+
+FORECAST_ACCURACY = "WITH " + ENRICHED_CTE + """,
+f AS (
+    SELECT DISTINCT ON (run_id, route, channel, time_window_label, provider) *, lower(trim(failure_risk)) AS level,
+        floor(epoch(published_at - TIMESTAMP '2024-01-01') / 3600) AS p
+    FROM forecast_snapshots WHERE lower(trim(failure_risk)) IN ('high', 'medium', 'low')
+),
+covered AS (
+    SELECT run_id, route, count(*) AS n, count(*) FILTER (WHERE lower(e.failure_risk) = level) AS agree
+    FROM f JOIN enriched e ON e.route_id = route AND e.type = channel AND e.provider_id = provider
+        AND e.time_window_label = f.time_window_label AND e.step BETWEEN p + 1 AND p + 24
+    GROUP BY run_id, route
+)
+SELECT run_id, route, count(*) AS n_groups, coalesce(any_value(n), 0) AS n_transactions, coalesce(any_value(agree), 0) AS n_agree,
+    any_value(agree) / any_value(n) AS agreement
+FROM f LEFT JOIN covered USING (run_id, route) GROUP BY run_id, route"""

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the training-set jobs return."""
 
-from routewatch.plans.enrichment_sql import _draw
+from routewatch.plans.enrichment_sql import draw
 from routewatch.plans.feature_table_sql import FEATURES_CTE
 
 VECTORS_CTE = FEATURES_CTE + """,
@@ -17,7 +17,7 @@ vectors AS (
 SPLIT_CTE = VECTORS_CTE + f""",
 split AS (
     SELECT txn_id, label,
-        CASE WHEN row_number() OVER (PARTITION BY label ORDER BY {_draw('split')}, txn_id)
+        CASE WHEN row_number() OVER (PARTITION BY label ORDER BY {draw('split')}, txn_id)
                   <= floor(0.2 * count(*) OVER (PARTITION BY label) + 0.5) THEN 'test' ELSE 'train' END AS split
     FROM vectors
 )"""

@@ -110,6 +110,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(target)
 
 
+def list_names(spark: SparkSession, path: str) -> list:
+    """Names of the files and folders in a folder."""
+    fs, target = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(target)]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file that appears whole or not at all (written aside, then renamed)."""
     fs, target = _file_system(spark, path)
