@@ -19,7 +19,7 @@ from __future__ import annotations
 import base64
 import codecs
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 #: The split pattern of the 50k byte-level vocabulary; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,9 +47,10 @@ def lowest_pair(parts: list[bytes], ranks: dict[bytes, int]) -> int:
 class Encoder:
     """Encodes single pieces (matches of the split pattern) into token ids."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 150_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 400_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self._length = {rank: len(token) for token, rank in ranks.items()}
         self.max_states = max_states
         self.emit_every = 8 * max(map(len, ranks), default=1)
         self._apart: dict[tuple[int, int], bool] = {}
@@ -77,6 +78,11 @@ class Encoder:
         self._states = {start: (start, {})}
         self.start = self._states[start]
 
+    def forget(self) -> None:
+        """Free what was learned from the texts so far."""
+        self._reset()
+        self._apart.clear()
+
     def _edges(self, token: int) -> tuple[list[bytes], list[bytes], bool]:
         """The parts at the token's left and at its right end as merging builds it up from
         bytes, and whether merging the token's own bytes gives the token back."""
@@ -159,15 +165,21 @@ class Encoder:
         while len(open_at) > 1:  # follow the latest one back until all have met
             latest = max(open_at)
             open_at.remove(latest)
-            open_at.add(latest - len(self.tokens[ended[latest - 1]]))
-        certain = at = open_at.pop()
-        tokens = []
-        while at:
-            tokens.append(ended[at - 1])
-            at -= len(self.tokens[ended[at - 1]])
-        out.extend(reversed(tokens))
+            open_at.add(latest - self._length[ended[latest - 1]])
+        certain = open_at.pop()
+        self._read_back(ended, certain, out)
         del ended[:certain]
 
+    def _read_back(self, ended: list[int], at: int, out: list[int]) -> None:
+        """Append the tokens up to a place, each found where the one after it begins."""
+        tokens, length = [], self._length
+        while at:
+            token = ended[at - 1]
+            tokens.append(token)
+            at -= length[token]
+        tokens.reverse()
+        out += tokens
+
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is itself in the vocabulary is one token."""
         token = self.ranks.get(piece)
@@ -176,15 +188,43 @@ class Encoder:
         if len(self._states) > self.max_states:
             self._reset()
         state, ended, out = self.start, [], []
-        for byte in piece:
-            state, token = state[1].get(byte) or self._move(state, byte)
-            ended.append(token)
-            if len(ended) >= self.emit_every:
+        for at in range(0, len(piece), self.emit_every):
+            if at:
                 self._emit(ended, state, out)
-        self._emit(ended, (((-1, 0),),), out)
+            for byte in piece[at:at + self.emit_every]:
+                move = state[1].get(byte)
+                state, token = move if move is not None else self._move(state, byte)
+                ended.append(token)
+        self._read_back(ended, len(ended), out)
         return out
 
 
+class Words(dict):
+    """Token ids of words that follow a space. Unknown ones are encoded when asked for.
+
+    The table holds two generations of up to ``most`` words. When the younger one is full
+    it becomes the older one, which is dropped then, so frequent words stay. What is not a
+    word between two spaces (nothing, or with white space at an end) is a KeyError.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], most: int):
+        super().__init__()
+        self.encode, self.most, self.older = encode, most, {}
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise KeyError(word)
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encode(" " + word)
+        if len(word) <= 64:
+            if len(self) >= self.most:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes whole texts; words seen before come from a table of bounded size.
 
@@ -193,18 +233,15 @@ class TextEncoder:
     that are not white space, and each part encoded by itself.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_words: int = 600_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_words: int = 250_000):
         import regex
 
         self.split = regex.compile(pattern).findall
         self.encoder = Encoder(ranks)
-        self.max_words = max_words
-        self.words: dict[str, bytes] = {}
+        self.words = Words(self._pieces, max_words)
 
     def encode(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit integers."""
-        if len(self.words) > self.max_words:
-            self.words.clear()
         part, *words = text.split(" ")
         if part and not part[-1].isspace():
             try:
@@ -220,16 +257,19 @@ class TextEncoder:
         out.append(self._part(part))
         return b"".join(out)
 
+    def forget(self) -> None:
+        """Free what was learned from the texts so far."""
+        self.words.clear()
+        self.words.older = {}
+        self.encoder.forget()
+
     def _part(self, part: str) -> bytes:
-        word = part[1:]
-        if part[:1] != " " or not word or word[-1].isspace():
-            return self._pieces(part)
-        ids = self.words.get(word)
-        if ids is None:
-            ids = self._pieces(part)
-            if len(word) <= 64:
-                self.words[word] = ids
-        return ids
+        if part[:1] == " ":
+            try:
+                return self.words[part[1:]]
+            except KeyError:
+                pass
+        return self._pieces(part)
 
     def _pieces(self, part: str) -> bytes:
         encode = self.encoder.encode_piece
