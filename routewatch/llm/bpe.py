@@ -10,6 +10,7 @@ each get their own result, and an empty table gives an empty one.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 from collections.abc import Iterator
@@ -42,6 +43,7 @@ def coder(ranks_text: bytes) -> Iterator[tuple[TextEncoder, Decoder]]:
         yield _coders[key]
     finally:
         _coders[key][0].forget()
+        gc.collect()  # states refer to each other
 
 
 def read_ranks(tokenizer_dir: str | None = None) -> bytes:

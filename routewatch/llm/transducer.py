@@ -82,6 +82,7 @@ class Encoder:
         """Free what was learned from the texts so far."""
         self._reset()
         self._apart.clear()
+        self._built.clear()
 
     def _edges(self, token: int) -> tuple[list[bytes], list[bytes], bool]:
         """The parts at the token's left and at its right end as merging builds it up from
