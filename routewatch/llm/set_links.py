@@ -126,21 +126,26 @@ def _can_link(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(allowed, "a long, b long")
 
 
-def _beside_leader(pairs: DataFrame, sets: DataFrame, work: Callable[[np.ndarray, pd.DataFrame], pd.DataFrame],
-                   schema: str) -> DataFrame:
-    """Calls ``work`` with the shingles of a leader ``b`` and the rows of up to some BRANCH of its members ``a``."""
+def _beside_leader(pairs: DataFrame, sets: DataFrame, work: Callable[[np.ndarray, np.ndarray, pd.DataFrame], pd.DataFrame],
+                   schema: str, late: DataFrame | None = None) -> DataFrame:
+    """Calls ``work`` with the shingles of a leader ``b`` and the rows of up to some BRANCH of its members ``a``.
+
+    In between stands what ``late`` (b, late) has for the leader, nothing by default.
+    """
     sets = sets.select("doc_id", "shingles")
     many = pairs.groupBy("b").agg(F.ceil(F.count("*") / BRANCH).cast("int").alias("parts"))
     members = (pairs.join(many, "b").withColumn("part", F.pmod(F.xxhash64("a"), "parts").cast("int"))
                .join(sets, pairs["a"] == sets["doc_id"]).select(*pairs.columns, "part", "parts", "shingles"))
     leaders = many.select("b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(
         sets, F.col("b") == sets["doc_id"]).select("b", "part", "shingles")
+    leaders = leaders.join(late, "b", "left") if late is not None else leaders.withColumn("late", F.lit(None).cast("array<long>"))
 
     def by_part(group: pd.DataFrame) -> pd.DataFrame:
         leads = group["a"].isna()
         if not leads.any() or leads.all():
-            return work(np.zeros(0, np.uint64), group[:0])
-        return work(unpack(group["shingles"][leads].iloc[0]), group[~leads])
+            return work(NONE, NONE, group[:0])
+        lead = group[leads].iloc[0]
+        return work(unpack(lead["shingles"]), NONE if lead["late"] is None else np.array(lead["late"], np.int64).view(np.uint64), group[~leads])
 
     return members.unionByName(leaders, allowMissingColumns=True).groupBy("b", "part").applyInPandas(by_part, schema)
 
@@ -169,27 +174,36 @@ def _still_apart(meetings: DataFrame, found: DataFrame, scratch: tables.Scratch)
     return scratch.stored(placed.join(apart.select("point", "k"), "point"), "apart")
 
 
-def _few_pairs(apart: DataFrame) -> DataFrame:
+def _few_pairs(apart: DataFrame, few: int) -> DataFrame:
     """Where few classes meet: all pairs in different components that can still link."""
-    few = apart.where(F.col("k") <= FEW).drop("k")
-    pairs = few.join(beside(few, "point"), "point").where(
+    rows = apart.where(F.col("k") <= few).drop("k")
+    pairs = rows.join(beside(rows, "point"), "point").where(
         "first_id < other_first_id and component <> other_component").where(REACH)
     return pairs.select(F.col("first_id").alias("a"), F.col("other_first_id").alias("b"))
 
 
-def first_differences(leader: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, int]:
+def differences(leader: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """What only one of the two sets has."""
+    return np.concatenate([np.setdiff1d(own, leader, assume_unique=True), np.setdiff1d(leader, own, assume_unique=True)])
+
+
+def first_differences(leader: np.ndarray, late: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, int]:
     """The first differences of a set from its leader, and the number of all.
 
-    The order is the same for all sets of a leader: what the leader lacks comes first. Sets x
-    and y with p and q differences, c of them in common, link when 9 * (p + q - 2 * c) is at
-    most the sum of their sizes. If y links with the leader and x does not, c is thus over
-    4 * q / 9, and at least p less a quarter of the size of x. One of so many common
-    differences is among those returned for both.
+    The order is the same for all sets of a leader: what many of them differ in (``late``)
+    comes last, in the order given. Sets x and y with p and q differences, c of them in
+    common, link when 9 * (p + q - 2 * c) is at most the sum of their sizes. If y links with
+    the leader and x does not, c is thus over 4 * q / 9, and at least p less a quarter of the
+    size of x. One of so many common differences is among those returned for both.
     """
-    differences = np.concatenate([np.setdiff1d(own, leader, assume_unique=True), np.setdiff1d(leader, own, assume_unique=True)])
-    p, n = len(differences), len(own)
+    found = differences(leader, own)
+    if len(late):
+        by_value = np.argsort(late)
+        at = np.minimum(np.searchsorted(late, found, sorter=by_value), len(late) - 1)
+        found = found[np.argsort(np.where(late[by_value[at]] == found, by_value[at], -1), kind="stable")]
+    p, n = len(found), len(own)
     common = 4 * p // 9 + 1 if 9 * p <= n + len(leader) else max(1, p - n // 4)
-    return differences[:p - common + 1], p
+    return found[:p - common + 1], p
 
 
 #: Two sets that first share a difference at this one can still link: enough differences remain in both.
@@ -200,11 +214,12 @@ class SetLinks:
     """Finds the links between the texts of ``docs`` (doc_id, text), as sets of ``size`` words in a row.
 
     ``widespread`` shingles are put last in all sets. ``likely`` may drop pairs (a, b) that
-    a cheaper test rules out.
+    a cheaper test rules out. More than ``few`` texts at a point are a crowd.
     """
 
     def __init__(self, docs: DataFrame, scratch: tables.Scratch, size: int = 5, widespread: np.ndarray = NONE,
-                 likely: Callable[[DataFrame], DataFrame] = lambda pairs: pairs):
+                 likely: Callable[[DataFrame], DataFrame] = lambda pairs: pairs, few: int | None = None):
+        self.few = FEW if few is None else few
         self.docs, self.scratch, self.size, self.likely = docs.select("doc_id", "text"), scratch, size, likely
         self.order = docs.sparkSession.sparkContext.broadcast(GlobalOrder(widespread))
 
@@ -227,7 +242,7 @@ class SetLinks:
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) of doc_ids that link; ``b`` leads."""
-        def compared(leader: np.ndarray, rows: pd.DataFrame) -> pd.DataFrame:
+        def compared(leader: np.ndarray, _: np.ndarray, rows: pd.DataFrame) -> pd.DataFrame:
             found = overlaps(leader, [unpack(s) for s in rows["shingles"]])
             return rows.loc[np.array(found, bool), ["a", "b"]].astype("int64")
 
@@ -238,16 +253,28 @@ class SetLinks:
         self.scratch.discard(pairs, sets, close)
         return found
 
+    def _shared_differences(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """Per leader ``b`` the differences that at least a fiftieth of its members have, the rarest first."""
+        def counted(leader: np.ndarray, _: np.ndarray, rows: pd.DataFrame) -> pd.DataFrame:
+            found, hits = np.unique(np.concatenate([NONE, *[differences(leader, unpack(s)) for s in rows["shingles"]]]), return_counts=True)
+            return pd.DataFrame({"b": rows["b"].iloc[0] if len(rows) else 0, "difference": found.view(np.int64), "hits": hits})
+
+        hits = _beside_leader(members, sets, counted, "b long, difference long, hits long").groupBy("b", "difference").agg(
+            F.sum("hits").alias("hits"))
+        often = hits.join(members.groupBy("b").agg(F.count("*").alias("of")), "b").where("hits > 1 and 50 * hits >= of")
+        often = often.groupBy("b").agg(F.array_sort(F.collect_list(F.struct("hits", "difference"))).alias("late"))
+        return self.scratch.stored(often.select("b", F.transform("late", lambda d: d["difference"]).alias("late")), "shared_differences")
+
     def _crowded_pairs(self, apart: DataFrame, leaders: DataFrame) -> DataFrame:
         """Where many classes meet: pairs in different components that share an early difference from the leader."""
-        members = apart.where(F.col("k") > FEW).join(leaders, "point").where("first_id <> other_first_id").select(
+        members = apart.where(F.col("k") > self.few).join(leaders, "point").where("first_id <> other_first_id").select(
             F.col("first_id").alias("a"), F.col("other_first_id").alias("b"), "component").distinct()
         members = self.scratch.stored(members, "crowds")
 
-        def reduced(leader: np.ndarray, rows: pd.DataFrame) -> pd.DataFrame:
+        def reduced(leader: np.ndarray, late: np.ndarray, rows: pd.DataFrame) -> pd.DataFrame:
             whole = (rows["parts"] == 1).all()  # then a difference that only one member has can be left out here
             own = [unpack(s) for s in rows["shingles"]]
-            found = [first_differences(leader, s) for s in own]
+            found = [first_differences(leader, late, s) for s in own]
             counts = [len(d) for d, _ in found]
             rows = pd.DataFrame({
                 "leader": np.repeat(rows["b"].to_numpy(np.int64), counts), "a": np.repeat(rows["a"].to_numpy(np.int64), counts),
@@ -260,7 +287,8 @@ class SetLinks:
 
         sets = self._sets(members, profiles=False)
         rows = self.scratch.stored(_beside_leader(
-            members, sets, reduced, "leader long, a long, component long, difference long, n int, p int, at int"), "differences")
+            members, sets, reduced, "leader long, a long, component long, difference long, n int, p int, at int",
+            self._shared_differences(members, sets)), "differences")
         self.scratch.discard(sets)
         pairs = rows.join(beside(rows, "leader", "difference"), ["leader", "difference"]).where(
             "a < other_a and component <> other_component").where(CLOSE)
@@ -276,7 +304,7 @@ class SetLinks:
         led = self.links(_led_pairs(meetings, leaders))
         found = components(led)
         apart = _still_apart(meetings, found, self.scratch)
-        others = self.links(_few_pairs(apart).unionByName(self._crowded_pairs(apart, leaders)).distinct())
+        others = self.links(_few_pairs(apart, self.few).unionByName(self._crowded_pairs(apart, leaders)).distinct())
         return components(led.unionByName(others))
 
 

@@ -37,6 +37,9 @@ VALUES, CHUNK = 60, 5
 #: Differing values up to which pairs are compared. Similar texts are hardly ever farther apart (once in 10 ** 9).
 FARTHEST = 33
 
+#: Texts at a point that are compared with each other; edited copies meet at many points, so only few.
+FEW = 10
+
 _places = mix(np.arange(1, 2 * VALUES + 1, dtype=np.uint64))
 #: A hash function of shingles is a flip of bits and an odd factor.
 FLIPS, FACTORS = _places[:VALUES], _places[VALUES:] | np.uint64(1)
@@ -90,9 +93,10 @@ def _meetings(classes: DataFrame, scratch: tables.Scratch) -> DataFrame:
 
 
 def _leaders(meetings: DataFrame) -> DataFrame:
-    """Per point the class that meets others at most points."""
-    often = meetings.groupBy("first_id").agg(F.count("*").alias("points"))
-    row = F.struct("points", F.xxhash64("first_id"), *meetings.columns)
+    """Per point the class that meets most others, over all its points."""
+    crowds = meetings.groupBy("point").agg(F.count("*").alias("k"))
+    often = meetings.join(crowds, "point").groupBy("first_id").agg(F.sum("k").alias("met"))
+    row = F.struct("met", F.xxhash64("first_id"), *meetings.columns)
     leads = meetings.join(often, "first_id").groupBy("point").agg(F.max(row).alias("lead"))
     return tables.stored(beside(leads.select("lead.*").select(*meetings.columns), "point"), "leaders")
 
@@ -118,7 +122,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     classes = scratch.stored(signed.where("n > 0 and doc_id is not null").groupBy("key", "key2").agg(
         F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("signature").alias("signature")), "classes")
     meetings = _meetings(classes, scratch)
-    joined = SetLinks(docs, scratch, SIZE, likely=lambda pairs: within_distance(pairs, classes))
+    joined = SetLinks(docs, scratch, SIZE, likely=lambda pairs: within_distance(pairs, classes), few=FEW)
     found = of_documents(signed, classes, joined.components(meetings, _leaders(meetings)))
     return found.select("doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), "component_id",
                         (F.col("doc_id") == F.col("component_id")).alias("kept"))

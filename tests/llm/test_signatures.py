@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from routewatch.llm import set_links, signatures
+from routewatch.llm import signatures
 
 
 def _words(rng, n):
@@ -52,8 +52,7 @@ def test_equals_all_pairs(spark):
     assert sum(not kept for _, _, kept in expected.values()) > 40
 
 
-def test_a_crowd_of_edited_copies_equals_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(set_links, "FEW", 8)  # so that this small table holds crowds
+def test_a_crowd_of_edited_copies_equals_all_pairs(spark):
     rng = random.Random(4)
     base, texts = _words(rng, 150), []
     for _ in range(200):
