@@ -9,7 +9,7 @@ again and lines they had claimed return to the next document that holds them.
 
 A line's key is the line without white space at its ends and with A to Z lower-cased.
 Keys shorter than ``MIN_LENGTH`` characters are never counted or dropped. A null or empty
-text is one empty line. A document inserted twice counts once.
+text is one empty line. A document inserted twice counts once. An empty table adds no line.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from routewatch.llm import bit_filter, tables
 MIN_LENGTH = 10
 #: Lines that one filter is meant for; the number of filters follows the number of lines.
 LINES_PER_SHARD = 200_000
+#: Parts in which a whole table is inserted; each asks the filters of those before it.
+BATCHES = 2
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -227,7 +229,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tables.read(spark, data_dir, "documents")
     n_lines = docs.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1)).first()[0] or 0
     index = LineIndex(spark, shards=1 + n_lines // LINES_PER_SHARD)
-    index.insert(docs)
+    for batch in range(BATCHES):
+        index.insert(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(BATCHES)) == batch))
     return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 

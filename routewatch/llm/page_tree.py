@@ -8,7 +8,7 @@ from hashlib import blake2b
 from html import unescape
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*+(?<=/)>|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>|[^<]++|<", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -25,19 +25,18 @@ HOLDERS = frozenset("html body div section article main header footer aside nav
 APART = frozenset("head title nav footer aside form button select dialog menu object canvas".split())
 APART_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner sponsored promo promotion nav navbar
     navigation menu breadcrumb breadcrumbs sidebar footer cookie cookies consent notice notices notification popup modal
-    overlay newsletter subscribe signup login share sharing social related recommended comment comments respond reply
-    replies discussion disqus pagination pager toolbar widget search complementary contentinfo masthead""".split())
+    overlay newsletter subscribe signup login share sharing social related recommended pagination pager toolbar widget
+    search complementary contentinfo masthead""".split())
+COMMENT_NAMES = frozenset("comment comments respond reply replies discussion disqus".split())
 
 
 class Node:
-    __slots__ = ("tag", "names", "parts")
+    __slots__ = ("tag", "names", "parts", "apart")
 
     def __init__(self, tag: str, names: frozenset[str] = frozenset()):
         self.tag, self.names, self.parts = tag, names, []
-
-    @property
-    def apart(self) -> bool:
-        return self.tag in APART or bool(self.names & APART_NAMES)
+        #: Whether it is no part of an article.
+        self.apart = tag in APART or not names.isdisjoint(APART_NAMES | COMMENT_NAMES)
 
 
 def parse(html: str) -> Node:
@@ -66,12 +65,45 @@ def parse(html: str) -> Node:
         names = frozenset(w for found in NAMES.finditer(match[4]) for w in re.split(r"[^a-z0-9]+", "".join(
             x or "" for x in found.groups()).lower())) if match[4] and "=" in match[4] else frozenset()
         node = Node(tag, names)
+        if tag == "header" and not any(x.tag in ("article", "main", "section") or "main" in x.names for x in path):
+            node.apart = True  # the site's, not an article's
         path[-1].parts.append(node)
         if tag not in VOID and len(path) < 400:
             path.append(node)
+    readmit(root)
     return root
 
 
+def readmit(root: Node) -> None:
+    """Take back elements set apart by a name only, such as ``no-sidebar``, that hold most of the text around them.
+
+    Reader comments may well be longer than the article. An element named for them is taken
+    back only if it also holds an article, a main part or a first-level heading.
+    """
+    sizes: dict[int, int] = {}
+    named: list[tuple[Node, Node]] = []
+
+    def weigh(node: Node, around: Node) -> tuple[int, bool]:
+        """Length of the text below, without reader comments, and whether it has a title."""
+        size, titled = 0, False
+        for part in node.parts:
+            if not isinstance(part, Node):
+                size += len(part.strip())
+            elif part.tag not in APART and not (part.tag == "header" and part.apart):
+                own, has_title = weigh(part, part if part.tag in ("article", "main") else around)
+                if has_title or part.names.isdisjoint(COMMENT_NAMES):
+                    size, titled = size + own, titled or has_title or part.tag in ("article", "main", "h1")
+                    if part.apart:
+                        named.append((part, around))
+        sizes[id(node)] = size
+        return size, titled
+
+    weigh(root, root)
+    for node, around in named:
+        if 2 * sizes[id(node)] > sizes[id(around)]:
+            node.apart = False
+
+
 def articles(root: Node) -> list[Node]:
     """The page's article elements (or main parts) in order; without any, the whole page."""
     for wanted in ("article", "main"):

@@ -131,6 +131,16 @@ def test_repeated_lines_match_sql_and_can_be_undone(spark, docs, texts):
     assert state(index, first) == before == in_duckdb(line_dedup.REPEATED_LINES, [t for t in texts if t[0] % 2 == 0])
 
 
+def test_repeated_lines_of_a_folder_need_filters_that_never_deny(spark, docs, texts, tmp_path, monkeypatch):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = lambda: sorted(tuple(r) for r in line_dedup.repeated_lines(spark, str(tmp_path)).collect())
+    expected = in_duckdb(line_dedup.REPEATED_LINES, texts)
+    assert found() == expected
+    asked = line_dedup.LineIndex._ask
+    monkeypatch.setattr(line_dedup.LineIndex, "_ask", lambda self, lines: asked(self, lines).limit(0))
+    assert found() != expected
+
+
 def test_lines_with_equal_marks_are_forgotten_one_by_one(spark):
     marks: dict[bytes, str] = {}
     for i in range(100_000):  # two lines that a small filter cannot tell apart
@@ -163,7 +173,7 @@ def test_benchmark_passages_are_found_whole_and_edited(spark):
 
 def test_benchmark_items_are_found_in_texts_shorter_than_they_are():
     item = words(random.Random(4), 60)
-    found = decontamination.Items([7], [" ".join(item)]).find([" ".join(item[:-1]), " ".join(item[:20])], 0.8)
+    found = decontamination.Items([7], [" ".join(item)]).find([" ".join(item[:-1]), " ".join(item[:20])])
     assert [hit[:4] for hit in found] == [(0, 7, 0, 59)]
 
 
@@ -171,10 +181,42 @@ def test_benchmark_items_with_a_word_changed_are_all_found():
     rng = random.Random(5)
     items = [words(rng, 50) for _ in range(1000)]
     edited = [" ".join([*words(rng, 9), *item[:25], "changed", *item[26:], *words(rng, 9)]) for item in items]
-    found = decontamination.Items(list(range(1000)), [" ".join(item) for item in items]).find(edited, 0.8)
+    found = decontamination.Items(list(range(1000)), [" ".join(item) for item in items]).find(edited)
     assert [hit[:2] for hit in found] == [(i, i) for i in range(1000)]
 
 
+def test_benchmark_passages_match_all_windows():
+    """Invented items that share sentences, in texts that quote them whole, cut and edited, against every window."""
+    rng = random.Random(8)
+    shared = words(rng, 12)
+    items = [[*words(rng, rng.randint(4, 30)), *(shared if i % 3 else []), *words(rng, 5)] for i in range(25)] + [shared, shared]
+    texts = ["", None, "one"]
+    for _ in range(40):
+        text = words(rng, 20)
+        for item in rng.choices(items, k=3):
+            copy = list(item)
+            if rng.random() < 0.6:
+                copy[rng.randrange(len(copy))] = "changed"
+            text += copy[rng.randint(0, 2):] + words(rng, rng.randint(0, 9))
+        texts.append(" ".join(text))
+    looked_up = decontamination.Items(list(range(len(items))), [" ".join(item) for item in items])
+    expected = {}
+    for i, text in enumerate(texts):
+        own = decontamination.rolling(decontamination.word_hashes([text])[0], 5)
+        for k, item in enumerate(looked_up.own):
+            size = min(len(item), len(own))
+            values = [looked_up.similarity(own[a:a + size], item) for a in range(len(own) - size + 1)] if size else []
+            if values and max(values) >= 0.8:
+                expected[i, k] = values.index(max(values)), size + 4, max(values)
+    assert {(i, k): tuple(hit) for i, k, *hit in looked_up.find(texts)} == expected and len(expected) > 60
+
+
+def test_benchmark_items_under_five_words_are_found_as_they_stand():
+    items = decontamination.Items([1, 2, 3, 4], ["Two words", "", "one", "two words"])
+    found = items.find(["now two  WORDS and two words", "two", "words one", None])
+    assert sorted(found) == [(0, 1, 1, 2, 1.0), (0, 4, 1, 2, 1.0), (2, 3, 1, 1, 1.0)]
+
+
 def test_transducer_gives_the_library_tokens(spark, docs, texts):
     tiktoken = pytest.importorskip("tiktoken")
     if "TOKENIZER_DIR" not in os.environ:
@@ -220,6 +262,22 @@ def test_page_text_leaves_out_template_and_reader_comments(spark):
     assert (found[10], found[11], found[12]) == ("", "", "Head\na\nb")
 
 
+def test_page_text_is_not_lost_to_names_or_empty_drawings():
+    """Made-up pages whose layout names speak of what the page lacks or has beside the article."""
+    prose = "<h1>Head</h1><p>The first words.<p>And more of them."
+    pages = [
+        f'<div class="layout no-sidebar"><article>{prose}</article></div>',
+        f'<body class="has-sidebar"><div class="menu">Home</div><div>{prose}</div>',
+        f'<body><article><div class="content search-result">{prose}</div><div class="ad">Buy</div></article>',
+        f'<body><div class="with-comments">{prose}<div id="comments"><article class="comment"><p>{"Long answer. " * 30}</article></div></div>',
+        f'<body><svg class="logo"/><article>{prose}</article>',
+        f'<body><header><h1>Site</h1><p>Claim</header><div>{prose}</div>',
+        f'<body><main><header><h1>Head</h1></header>{prose[13:]}</main>',
+    ]
+    for page in pages:
+        assert page_text.page_text(page_text.parse(page)) == "Head\nThe first words.\nAnd more of them.", page
+
+
 def test_page_text_keeps_words_and_items_that_recur_on_some_pages(spark):
     """Made-up pages: the same words in bold on all of them, the same list item on a few."""
     page = "<body><article><h1>Title {0}</h1><p>Some <b>bold words</b> of {0}.</p>{1}</article></body>"
