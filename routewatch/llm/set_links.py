@@ -254,10 +254,15 @@ class SetLinks:
         return found
 
     def _shared_differences(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Per leader ``b`` the differences that at least a fiftieth of its members have, the rarest first."""
+        """Per leader ``b`` the differences that about a fiftieth of its members have or more, the rarest first.
+
+        Each task returns only what is frequent among its own members. Counts are therefore
+        a little low, which changes the order of the differences, but not what is found.
+        """
         def counted(leader: np.ndarray, _: np.ndarray, rows: pd.DataFrame) -> pd.DataFrame:
             found, hits = np.unique(np.concatenate([NONE, *[differences(leader, unpack(s)) for s in rows["shingles"]]]), return_counts=True)
-            return pd.DataFrame({"b": rows["b"].iloc[0] if len(rows) else 0, "difference": found.view(np.int64), "hits": hits})
+            often = (hits > 1) & (100 * hits >= len(rows))
+            return pd.DataFrame({"b": rows["b"].iloc[0] if len(rows) else 0, "difference": found[often].view(np.int64), "hits": hits[often]})
 
         hits = _beside_leader(members, sets, counted, "b long, difference long, hits long").groupBy("b", "difference").agg(
             F.sum("hits").alias("hits"))
