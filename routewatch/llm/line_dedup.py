@@ -27,8 +27,6 @@ from routewatch.llm import bit_filter, tables
 MIN_LENGTH = 10
 #: Lines that one filter is meant for; the number of filters follows the number of lines.
 LINES_PER_SHARD = 200_000
-#: Parts in which a whole table is inserted; each asks the filters of those before it.
-BATCHES = 2
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -224,13 +222,16 @@ def line_key(line: str) -> bytes | None:
     return sha256(key.encode().lower()).digest()[:16] if len(key) >= MIN_LENGTH else None
 
 
-def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What remains of each document once lines that an earlier document holds are gone."""
+def repeated_lines(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
+    """What remains of each document once lines that an earlier document holds are gone.
+
+    Each of the ``batches`` in which the table is inserted asks the filters of those before it.
+    """
     docs = tables.read(spark, data_dir, "documents")
     n_lines = docs.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1)).first()[0] or 0
     index = LineIndex(spark, shards=1 + n_lines // LINES_PER_SHARD)
-    for batch in range(BATCHES):
-        index.insert(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(BATCHES)) == batch))
+    for batch in range(batches):
+        index.insert(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
     return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 

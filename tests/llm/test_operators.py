@@ -133,7 +133,7 @@ def test_repeated_lines_match_sql_and_can_be_undone(spark, docs, texts):
 
 def test_repeated_lines_of_a_folder_need_filters_that_never_deny(spark, docs, texts, tmp_path, monkeypatch):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    found = lambda: sorted(tuple(r) for r in line_dedup.repeated_lines(spark, str(tmp_path)).collect())
+    found = lambda: sorted(tuple(r) for r in line_dedup.repeated_lines(spark, str(tmp_path), batches=2).collect())
     expected = in_duckdb(line_dedup.REPEATED_LINES, texts)
     assert found() == expected
     asked = line_dedup.LineIndex._ask
