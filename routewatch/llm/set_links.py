@@ -20,6 +20,7 @@ reach the threshold. No link between texts that meet is lost.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from routewatch.llm import bit_filter, tables
 from routewatch.llm.components import components
-from routewatch.llm.shingles import chunks, shingle_sets
+from routewatch.llm.shingles import chunks, mix, shingle_sets
 
 #: Widespread shingles that are put last; which ones changes the cost, never the result.
 MAX_WIDESPREAD = 100_000
@@ -37,6 +38,8 @@ MAX_WIDESPREAD = 100_000
 FEW = 100
 #: Sets compared with one leader in one task.
 BRANCH = 200
+#: Large crowds are reduced in so many passes, since each set is moved to every leader it has.
+PASSES, LEAST_IN_PASS = 4, 5_000
 NONE = np.zeros(0, np.uint64)
 
 
@@ -281,22 +284,32 @@ class SetLinks:
             own = [unpack(s) for s in rows["shingles"]]
             found = [first_differences(leader, late, s) for s in own]
             counts = [len(d) for d, _ in found]
+            of_leader = mix(rows["b"].to_numpy(np.int64)[:1].view(np.uint64))  # the same difference from another leader is another point
             rows = pd.DataFrame({
-                "leader": np.repeat(rows["b"].to_numpy(np.int64), counts), "a": np.repeat(rows["a"].to_numpy(np.int64), counts),
+                "a": np.repeat(rows["a"].to_numpy(np.int64), counts),
                 "component": np.repeat(rows["component"].to_numpy(np.int64), counts),
-                "difference": np.concatenate([d for d, _ in found] or [leader[:0]]).view(np.int64),
+                "point": mix(np.concatenate([d for d, _ in found]) + of_leader).view(np.int64) if found else np.zeros(0, np.int64),
                 "n": np.repeat(np.array([len(s) for s in own], np.int32), counts),
                 "p": np.repeat(np.array([p for _, p in found], np.int32), counts),
                 "at": np.concatenate([np.arange(c, dtype=np.int32) for c in counts] or [np.zeros(0, np.int32)])})
-            return rows[rows["difference"].duplicated(keep=False)] if whole else rows
+            return rows[rows["point"].duplicated(keep=False)] if whole else rows
 
         sets = self._sets(members, profiles=False)
-        rows = self.scratch.stored(_beside_leader(
-            members, sets, reduced, "leader long, a long, component long, difference long, n int, p int, at int",
-            self._shared_differences(members, sets)), "differences")
+        passes = max(1, min(PASSES, members.count() // LEAST_IN_PASS))
+        parts = []
+        for i in range(passes):
+            led = members.where(F.pmod(F.xxhash64("b"), F.lit(passes)) == i)
+            parts.append(self.scratch.stored(_beside_leader(
+                led, sets, reduced, "a long, component long, point long, n int, p int, at int",
+                self._shared_differences(led, sets)), "differences"))
         self.scratch.discard(sets)
-        pairs = rows.join(beside(rows, "leader", "difference"), ["leader", "difference"]).where(
-            "a < other_a and component <> other_component").where(CLOSE)
+        rows = reduce(DataFrame.unionByName, parts)
+        # most differences are found in one component only, and need not be moved for the join
+        shared = rows.groupBy("point").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        shared = self.scratch.stored(shared.select("point"), "met_differences")
+        met = self.scratch.stored(bit_filter.only(rows, "point", shared), "shared_rows")
+        self.scratch.discard(*parts, shared)
+        pairs = met.join(beside(met, "point"), "point").where("a < other_a and component <> other_component").where(CLOSE)
         return pairs.select("a", F.col("other_a").alias("b"))
 
     def components(self, meetings: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -116,6 +116,12 @@ def test_near_duplicates_in_a_crowd_match_all_pairs(spark, monkeypatch):
     assert 20 < len({component for _, component in expected.values()}) < len(rows) - 100
 
 
+def test_a_crowd_reduced_in_passes_matches_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(set_links, "PASSES", 3)
+    monkeypatch.setattr(set_links, "LEAST_IN_PASS", 1)
+    test_near_duplicates_in_a_crowd_match_all_pairs(spark, monkeypatch)
+
+
 def test_repeated_lines_match_sql_and_can_be_undone(spark, docs, texts):
     def state(index, frame):
         return sorted((r.doc_id, r.n_lines, r.n_dropped, hashlib.sha256(r.text.encode()).hexdigest())
