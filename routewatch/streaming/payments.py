@@ -8,8 +8,8 @@ latest valid version:
   txn_id. Valid and invalid versions are stored alike, with the reason, so the clean table
   and the quarantine always agree, and a repeated epoch changes nothing.
 * ``start_hourly_volume`` and ``start_cell_load`` keep, in Spark's state store
-  (partitioned by txn_id and checkpointed), the latest version seen of each
-  transaction. When a newer version arrives the operator emits a change record
+  (checkpointed), the latest version seen of each transaction, for many transactions
+  at a time. When a newer version arrives the operator emits a change record
   (previous and new version); the sink turns it into count deltas - minus one
   where the previous version counted, plus one where the new one counts - and
   adds them to a small ``CountsTable``, where each epoch counts once.
@@ -19,7 +19,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,11 +90,12 @@ def start_ingest(spark: SparkSession, stream: DataFrame, table_path: str, checkp
 
 # ------------------------------------------------------------------ latest-version state
 
-_STATE = T.StructType([
-    T.StructField("ingested_us", T.LongType()), T.StructField("valid", T.BooleanType()),
-    T.StructField("step", T.LongType()), T.StructField("type", T.StringType()),
-    T.StructField("amount", T.DoubleType()),
-])
+#: Transactions are dealt into so many groups, each updated at once.
+GROUPS = 2_048
+#: The latest version of each transaction of a group, as a compressed Arrow table.
+_STATE = T.StructType([T.StructField("versions", T.BinaryType())])
+_VERSION = pa.schema([("txn_id", pa.int64()), ("ingested_us", pa.int64()), ("valid", pa.bool_()), ("step", pa.int64()),
+                      ("type", pa.string()), ("amount", pa.float64())])
 
 _CHANGES = T.StructType([
     T.StructField("txn_id", T.LongType()),
@@ -103,34 +106,34 @@ _CHANGES = T.StructType([
 ])
 
 
-def _scalar(v):
-    """A pandas cell as a plain Python value (None for missing)."""
-    if v is None or v is pd.NA or (isinstance(v, float) and v != v):
-        return None
-    return v.item() if hasattr(v, "item") else v
-
-
-_CHANGE_COLUMNS = [f.name for f in _CHANGES.fields]
-
-
-def _latest_change(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per txn_id: emit (previous, new) when the batch holds a later version than the state."""
-    frames = list(batches)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    stamps = pdf["ingested_us"].to_numpy()
-    i = int(stamps.argmax())
-    new_us = int(stamps[i])
-    if state.exists:
-        prev = state.get
-        if new_us <= prev[0]:
-            return
-    else:
-        prev = (None, False, None, None, None)
-    new = (new_us, bool(pdf["valid"].iat[i]), _scalar(pdf["step"].iat[i]), _scalar(pdf["type"].iat[i]),
-           _scalar(pdf["amount"].iat[i]))
-    state.update(new)
-    values = [int(key[0]), bool(prev[1]), prev[2], prev[3], prev[4], new[1], new[2], new[3], new[4]]
-    yield pd.DataFrame([values], columns=_CHANGE_COLUMNS, dtype=object)
+def _packed(versions: pa.Table) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, _VERSION, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(versions)
+    return out.getvalue().to_pybytes()
+
+
+def _latest_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """For one group of transactions: emit (previous, new) where the batch holds a later version than the state."""
+    arrived = pd.concat(list(batches), ignore_index=True).sort_values(
+        ["txn_id", "ingested_us"], ascending=[True, False], kind="stable").drop_duplicates("txn_id")
+    new = pa.Table.from_pandas(arrived[_VERSION.names], _VERSION, preserve_index=False)
+    old = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else _VERSION.empty_table()
+    at = pd.Index(old["txn_id"].to_numpy()).get_indexer(new["txn_id"].to_numpy())
+    known = at >= 0
+    later = ~known
+    later[known] = new["ingested_us"].to_numpy()[known] > old["ingested_us"].to_numpy()[at[known]]
+    if not later.any():
+        return
+    new, at, known = new.filter(pa.array(later)), at[later], known[later]
+    before = old.take(pa.array(at, pa.int64(), mask=~known))  # nulls where there was no version
+    stays = np.ones(len(old), bool)
+    stays[at[known]] = False
+    state.update((_packed(pa.concat_tables([old.filter(pa.array(stays)), new])),))
+    changes = {"txn_id": new["txn_id"], "prev_valid": before["valid"].fill_null(False)}
+    changes |= {f"prev_{name}": before[name] for name in ("step", "type", "amount")}
+    changes |= {f"new_{name}": new[name] for name in ("valid", "step", "type", "amount")}
+    yield pa.table(changes).select(_CHANGES.names).to_pandas(integer_object_nulls=True)
 
 
 def latest_changes(stream: DataFrame) -> DataFrame:
@@ -140,10 +143,10 @@ def latest_changes(stream: DataFrame) -> DataFrame:
         "txn_id",
         F.unix_micros(F.col("ingested_at").cast("timestamp")).alias("ingested_us"),
         failed_rule(F.col("step"), channel, F.col("amount")).isNull().alias("valid"),
-        "step", channel.alias("type"), "amount",
+        "step", channel.alias("type"), "amount", F.pmod(F.xxhash64("txn_id"), F.lit(GROUPS)).alias("txn_group"),
     )
-    return staged.groupBy("txn_id").applyInPandasWithState(
-        _latest_change, _CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout)
+    return staged.groupBy("txn_group").applyInPandasWithState(
+        _latest_changes, _CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def contributions(changes: DataFrame) -> DataFrame:
