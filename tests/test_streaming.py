@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from routewatch.operators.profile import hourly_volume
@@ -90,3 +91,30 @@ def test_alert_stream_emits_each_high_row_once_across_republished_files(spark, o
     expected = clean_snapshots(read_table(spark, odd, "forecast_snapshots")).where(F.col("failure_risk") == "High")
     assert got.count() == expected.count()
     assert got.select("run_id", "route", "channel", "time_window_label", "provider").distinct().count() == got.count()
+
+
+class _State:
+    """What a group keeps between batches."""
+
+    exists, kept = False, None
+
+    @property
+    def get(self):
+        return self.kept
+
+    def update(self, value):
+        self.exists, self.kept = True, value
+
+
+def test_one_group_updates_many_transactions_at_once():
+    """Payments made up for the test: a first batch, then one correction, one repeat and one late older version."""
+    def batch(rows):
+        return iter([pd.DataFrame(rows, columns=["txn_id", "ingested_us", "valid", "step", "type", "amount"])])
+
+    state, many = _State(), range(1, 20_001)
+    first = pd.concat(sp._latest_changes((0,), batch([(i, 100, True, i % 50, "PAYMENT", 1.5) for i in many]), state))
+    assert sorted(first["txn_id"]) == list(many) and not first["prev_valid"].any() and first["prev_step"].isna().all()
+    second = pd.concat(sp._latest_changes((0,), batch([
+        (7, 150, True, 3, "DEBIT", 2.0), (7, 200, False, None, None, 2.5), (8, 100, True, 9, "DEBIT", 9.0), (9, 50, True, 9, "DEBIT", 9.0)]), state))
+    assert second.astype(object).where(second.notna(), None).values.tolist() == [[7, True, 7, "PAYMENT", 1.5, False, None, None, 2.5]]
+    assert not list(sp._latest_changes((0,), batch([(7, 150, True, 3, "DEBIT", 2.0)]), state))
