@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from routewatch.config import MODEL_FEATURES
 from routewatch.operators.running import running_totals
+from routewatch.session import RunFolder
 
 
 def feature_drift(vectors: DataFrame, is_recent: Column, names: tuple = MODEL_FEATURES) -> DataFrame:
@@ -18,6 +19,7 @@ def feature_drift(vectors: DataFrame, is_recent: Column, names: tuple = MODEL_FE
     """
     values = vectors.select(is_recent.alias("recent"), F.posexplode("features").alias("place", "value")).where("value is not null")
     counts = values.groupBy("place", "value").agg(F.count_if(~F.col("recent")).alias("old"), F.count_if("recent").alias("new"))
+    counts = RunFolder(vectors.sparkSession, "feature_drift").materialize(counts, "counts")  # read several times
     totals = counts.groupBy("place").agg(
         F.sum("old").alias("n_reference"), F.sum("new").alias("n_recent"),
         *[F.try_divide(F.sum(F.col("value") * F.col(n)), F.sum(n)).alias(f"{side}_mean") for n, side in (("old", "reference"), ("new", "recent"))])
