@@ -54,7 +54,7 @@ def rebuilt(turns: DataFrame, family: int = 20, most_shared: int = 4) -> DataFra
     heads = own.where(F.col("conv_id") % family == 0).select(
         F.col("conv_id").alias("first_id"), F.slice("own", 1, most_shared - 1).alias("head"))
     shared = (F.crc32(F.col("conv_id").cast("string").cast("binary")) % most_shared).cast("int")
-    rows = own.join(heads, F.col("conv_id") - F.col("conv_id") % family == F.col("first_id"), "left")
+    rows = own.join(heads, F.col("conv_id") - F.pmod("conv_id", F.lit(family)) == F.col("first_id"), "left")
     rows = rows.select("conv_id", F.concat(
         F.slice(F.coalesce("head", F.slice("own", 1, 0)), F.lit(1), shared),
         F.slice("own", shared + 1, F.size("own"))).alias("turns"))
