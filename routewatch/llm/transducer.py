@@ -44,6 +44,23 @@ def lowest_pair(parts: list[bytes], ranks: dict[bytes, int]) -> int:
     return at
 
 
+class State(dict):
+    """The moves from one state by byte, each found when first asked for: the next state, and the token that ends there.
+
+    ``open`` has its hypotheses as (token before, trie node).
+    """
+
+    __slots__ = ("find", "open")
+
+    def __init__(self, hypotheses: tuple, find: Callable[[tuple, int], tuple]):
+        super().__init__()
+        self.open, self.find = hypotheses, find
+
+    def __missing__(self, byte: int) -> tuple:
+        move = self[byte] = self.find(self.open, byte)
+        return move
+
+
 class Encoder:
     """Encodes single pieces (matches of the split pattern) into token ids."""
 
@@ -73,10 +90,9 @@ class Encoder:
         self._reset()
 
     def _reset(self) -> None:
-        # a state: its hypotheses as (token before, trie node), and the moves made so far
         start = ((-1, 0),)
-        self._states = {start: (start, {})}
-        self.start = self._states[start]
+        self.start = State(start, self._move)
+        self._states = {start: self.start}
 
     def forget(self) -> None:
         """Free what was learned from the texts so far."""
@@ -137,11 +153,11 @@ class Encoder:
             else:
                 j += 1
 
-    def _move(self, state: tuple, byte: int) -> tuple[tuple, int]:
+    def _move(self, hypotheses: tuple, byte: int) -> tuple[State, int]:
         """The state after one more byte, and the token that ends with it (-1: none)."""
         trie, ends = self._trie, self._ends
         moved, found = [], -1
-        for last, node in state[0]:
+        for last, node in hypotheses:
             node = trie[node].get(byte)
             if node is not None:
                 moved.append((last, node))
@@ -152,17 +168,16 @@ class Encoder:
         key = tuple(moved)
         target = self._states.get(key)
         if target is None:
-            target = self._states[key] = (key, {})
-        move = state[1][byte] = (target, found)
-        return move
+            target = self._states[key] = State(key, self.start.find)
+        return target, found
 
-    def _emit(self, ended: list[int], state: tuple, out: list[int]) -> None:
+    def _emit(self, ended: list[int], state: State, out: list[int]) -> None:
         """Move the certain tokens from ``ended`` to ``out``.
 
         ``ended`` has the token that ends at each byte read since the last certain one.
         """
         length = len(ended)
-        open_at = {length - self._depth[node] for _, node in state[0]}
+        open_at = {length - self._depth[node] for _, node in state.open}
         while len(open_at) > 1:  # follow the latest one back until all have met
             latest = max(open_at)
             open_at.remove(latest)
@@ -193,8 +208,7 @@ class Encoder:
             if at:
                 self._emit(ended, state, out)
             for byte in piece[at:at + self.emit_every]:
-                move = state[1].get(byte)
-                state, token = move if move is not None else self._move(state, byte)
+                state, token = state[byte]
                 ended.append(token)
         self._read_back(ended, len(ended), out)
         return out

@@ -26,7 +26,7 @@ from routewatch.llm import (
     toxicity,
     training_order,
 )
-from routewatch.llm.transducer import SPLIT_PATTERN, Decoder, TextEncoder, parse_ranks
+from routewatch.llm.transducer import SPLIT_PATTERN, Decoder, Encoder, TextEncoder, parse_ranks
 
 SCHEMA = "doc_id long, text string, lang string, key string"
 
@@ -240,6 +240,14 @@ def test_transducer_gives_the_library_tokens(spark, docs, texts):
     assert {r.doc_id: r.text for r in decoded.collect()} == {i: t or "" for i, t in texts}
 
 
+def test_transducer_finds_each_move_once():
+    encoder = Encoder({b"a": 0, b"b": 1, b"ab": 2})
+    after, token = encoder.start[ord("a")]
+    assert token == 0
+    assert encoder.encode_piece(b"aab") == [0, 2]
+    assert encoder.start[ord("a")][0] is after
+
+
 def test_training_order_is_a_permutation_that_can_be_read_back(spark, docs, tmp_path):
     for count in (1, 2, 5, 1000):
         assert sorted(training_order.permute(np.arange(count), count, key=9)) == list(range(count))
