@@ -11,7 +11,8 @@ files from front to back and can resume at any slot: record ``slot % per_shard``
 Ids take two bytes each, which suits vocabularies of up to 65,536 tokens; a larger one is an
 error. Null and empty texts are only a separator. The last sequence of each task is filled up
 with separators. Shards are written under a temporary name and then renamed, so a repeated
-task leaves the same file.
+task leaves the same file. Until then the ids are kept and moved in compressed form, since the
+sequences are on disk several times while they are put in order.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +61,7 @@ def library_encoder(ranks_text: bytes) -> Callable[[str], bytes]:
 
 
 def sequences(docs: DataFrame, ranks_text: bytes, length: int = LENGTH) -> DataFrame:
-    """Numbered sequences: number, doc_ids (in order), n_tokens and ``ids`` (little-endian, 16 bits each)."""
+    """Numbered sequences: number, doc_ids (in order), n_tokens and ``packed``, the ids (little-endian, 16 bits each) compressed."""
     from pyspark import TaskContext
 
     end, full = SEPARATOR.to_bytes(2, "little"), 2 * length
@@ -68,7 +70,8 @@ def sequences(docs: DataFrame, ranks_text: bytes, length: int = LENGTH) -> DataF
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, place = TaskContext.get().partitionId(), 0
         begun, owners, encode = b"", [], library_encoder(shared.value)
-        columns = ["task", "place", "doc_ids", "n_tokens", "ids"]
+        pack = zstandard.ZstdCompressor(1).compress
+        columns = ["task", "place", "doc_ids", "n_tokens", "packed"]
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -76,7 +79,7 @@ def sequences(docs: DataFrame, ranks_text: bytes, length: int = LENGTH) -> DataF
                 owners.append(doc_id)
                 whole = len(data) - len(data) % full
                 for at in range(0, whole, full):
-                    rows.append((task, place, owners, length, data[at:at + full]))
+                    rows.append((task, place, owners, length, pack(data[at:at + full])))
                     place, owners = place + 1, [doc_id]
                 begun = data[whole:]
                 if not begun:
@@ -84,15 +87,15 @@ def sequences(docs: DataFrame, ranks_text: bytes, length: int = LENGTH) -> DataF
             yield pd.DataFrame(rows, columns=columns)
         if begun:
             n = len(begun) // 2
-            yield pd.DataFrame([(task, place, owners, n, begun + end * (length - n))], columns=columns)
+            yield pd.DataFrame([(task, place, owners, n, pack(begun + end * (length - n)))], columns=columns)
 
     rows = tables.stored(docs.select("doc_id", "text").mapInPandas(
-        cut, "task int, place long, doc_ids array<long>, n_tokens int, ids binary"), "sequences")
+        cut, "task int, place long, doc_ids array<long>, n_tokens int, packed binary"), "sequences")
     sizes = rows.groupBy("task").agg(F.count("*").alias("n")).orderBy("task").toPandas()  # one row per task
     first = docs.sparkSession.createDataFrame(
         list(zip(sizes["task"].tolist(), (sizes["n"].cumsum() - sizes["n"]).tolist())), "task int, first long")
     return rows.join(F.broadcast(first), "task").select(
-        (F.col("first") + F.col("place")).alias("number"), "doc_ids", "n_tokens", "ids")
+        (F.col("first") + F.col("place")).alias("number"), "doc_ids", "n_tokens", "packed")
 
 
 def write_shards(rows: DataFrame, path: str, key: int = 1, per_shard: int = PER_SHARD) -> DataFrame:
@@ -110,6 +113,7 @@ def write_shards(rows: DataFrame, path: str, key: int = 1, per_shard: int = PER_
 
         store, folder = fs.FileSystem.from_uri(path)
         store.create_dir(folder, recursive=True)
+        unpack = zstandard.ZstdDecompressor().decompress
         shard = out = None
         name = lambda s: f"{folder}/shard-{s:08d}.bin"
 
@@ -124,13 +128,13 @@ def write_shards(rows: DataFrame, path: str, key: int = 1, per_shard: int = PER_
                     close()
                     shard, temporary = own, f"{folder}/.{uuid4().hex}"
                     out = store.open_output_stream(temporary)
-                out.write(b"".join(part["ids"]))
-            yield batch.drop(columns="ids")
+                out.write(b"".join(map(unpack, part["packed"])))
+            yield batch.drop(columns="packed")
         close()
 
     rows = rows.withColumn("slot", slot("number"))
     rows = rows.withColumn("shard", F.floor(F.col("slot") / per_shard)).withColumn("record", F.col("slot") % per_shard)
-    rows = rows.select("slot", "shard", "record", "doc_ids", "n_tokens", "ids")
+    rows = rows.select("slot", "shard", "record", "doc_ids", "n_tokens", "packed")
     shards = max(1, -(-count // per_shard))
     return tables.stored(rows.repartitionByRange(shards, "shard").sortWithinPartitions("slot").mapInPandas(
         written, "slot long, shard long, record long, doc_ids array<long>, n_tokens int"), "shard_index")

@@ -266,6 +266,13 @@ def test_training_order_is_a_permutation_that_can_be_read_back(spark, docs, tmp_
     assert {i for r in index for i in r.doc_ids} == {r.doc_id for r in docs.collect()}
 
 
+def test_sequences_are_kept_compressed_until_they_are_written(spark, docs):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    kept = [len(r.packed) for r in training_order.sequences(docs, bpe.read_ranks()).collect()]
+    assert sum(kept) < 0.8 * 2 * training_order.LENGTH * len(kept)
+
+
 def test_page_text_leaves_out_template_and_reader_comments(spark):
     page = ("<html><head><title>t</title></head><body><nav>Menu</nav><div class='x'>Best site</div>{}"
             "<div class='comments'><p>Nice!</p></div><form>Name</form><script>var a='</p>';</script></body>")
