@@ -24,10 +24,24 @@ from routewatch.llm.set_links import MAX_WIDESPREAD, GlobalOrder, SetLinks, besi
 from routewatch.llm.shingles import chunks, mix, shingle_sets
 
 
+#: Shingles of different sets that a task counts at a time to find the widespread ones.
+COUNTED = 2_000_000
+
+
+def _repeated(sets: list[np.ndarray]) -> pd.DataFrame:
+    """The shingles that several of the sets have, each with minus their number as ``n``."""
+    shingles, hits = np.unique(np.concatenate(sets), return_counts=True)
+    often = hits >= 2
+    return pd.DataFrame({"doc_id": None, "n": -hits[often], "key": shingles[often].view(np.int64), "key2": 0})
+
+
 def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame, np.ndarray]:
     """Per document its set's size and key; per key the smallest doc_id; the widespread shingles."""
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # a shingle that few texts in a thousand share still makes a crowd of a large table, so many are counted together
+        different: dict[int, np.ndarray] = {}
+        size = 0
         for batch in batches:
             texts, ids = batch["text"].tolist(), batch["doc_id"]
             for a, b in chunks(texts):
@@ -36,10 +50,15 @@ def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame, np.ndarray]:
                 yield pd.DataFrame({
                     "doc_id": ids[a:b].to_numpy(), "n": [x[0] for x in sums],
                     "key": [int(x[1].astype(np.int64)) for x in sums], "key2": [int(x[2].astype(np.int64)) for x in sums]})
-                if sets:
-                    common, hits = np.unique(np.concatenate(sets), return_counts=True)
-                    often = hits >= 4
-                    yield pd.DataFrame({"doc_id": None, "n": -hits[often], "key": common[often].view(np.int64), "key2": 0})
+                for s, (n, key, _) in zip(sets, sums):
+                    if n and int(key) not in different:
+                        different[int(key)] = s
+                        size += n
+                if size >= COUNTED:
+                    yield _repeated(list(different.values()))
+                    different, size = {}, 0
+        if different:
+            yield _repeated(list(different.values()))
 
     rows = tables.stored(docs.select("doc_id", "text").mapInPandas(
         keyed, "doc_id long, n long, key long, key2 long"), "shingle_sets")

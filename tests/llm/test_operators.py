@@ -122,6 +122,14 @@ def test_a_crowd_reduced_in_passes_matches_all_pairs(spark, monkeypatch):
     test_near_duplicates_in_a_crowd_match_all_pairs(spark, monkeypatch)
 
 
+def test_shingles_that_few_texts_at_a_time_share_are_widespread(spark, monkeypatch):
+    texts = [" ".join(["one phrase that all share", *(f"w{i}x{k}" for k in range(20))]) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    monkeypatch.setattr(near_duplicates, "chunks", lambda texts: ((i, i + 1) for i in range(len(texts))))
+    _, _, widespread = near_duplicates._classes(docs)
+    assert len(widespread) == 1
+
+
 def test_repeated_lines_match_sql_and_can_be_undone(spark, docs, texts):
     def state(index, frame):
         return sorted((r.doc_id, r.n_lines, r.n_dropped, hashlib.sha256(r.text.encode()).hexdigest())
