@@ -114,6 +114,21 @@ def test_auc_golden(spark):
     assert got["weighted"] == pytest.approx(0.934722, abs=1e-6)
 
 
+def test_auc_ranks_scores_without_comparing_each_with_many_borders(spark):
+    rows = spark.range(3_000).select(
+        F.lit("m").alias("model"), (F.col("id") % 3).cast("int").alias("label"),
+        F.array(*[F.col("id") * f % 101 / 101.0 for f in (7, 11, 13)]).alias("probability"))
+    found = mt.roc_auc_ovr(rows)
+    assert "lambda" not in found._jdf.queryExecution().toString()
+    labels, scores = zip(*[(r["label"], r["probability"]) for r in rows.collect()])
+    for r in found.where("class_name != 'weighted'").collect():
+        c = mt.CLASS_NAMES.index(r["class_name"])
+        high = [s[c] for s, label in zip(scores, labels) if label == c]
+        low = [s[c] for s, label in zip(scores, labels) if label != c]
+        wins = sum((h > other) + (h == other) / 2 for h in high for other in low)
+        assert r["auc"] == pytest.approx(wins / (len(high) * len(low)), abs=1e-12)
+
+
 def test_alarm_rates_golden(spark):
     r = mt.alarm_rates(_scores(spark)).first()
     assert (r["tp"], r["fp"], r["fn"], r["tn"]) == (1, 1, 1, 3)
