@@ -170,7 +170,7 @@ def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_transactions(spark, data_dir)
     enriched, baseline = enrich(spark, clean, config_tables(spark, data_dir), DEFAULT, run)
     path = run.table("enriched")
-    write_csv(enriched, path)
+    write_csv(enriched, path, compression="gzip")
     reloaded = read_csv(spark, path, schemas.ENRICHED)
     expected = baseline.n
     found = reloaded.count()

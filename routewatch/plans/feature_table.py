@@ -38,11 +38,11 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     run = RunFolder(spark, "build_feature_table")
     enriched, _ = enrich(spark, clean_transactions(spark, data_dir), config_tables(spark, data_dir), DEFAULT, run)
     enriched_path = run.table("enriched")
-    write_csv(enriched, enriched_path)
+    write_csv(enriched, enriched_path, compression="gzip")
     reloaded = read_csv(spark, enriched_path, schemas.ENRICHED)
     features = fx.build_feature_table(spark, reloaded, DEFAULT)
     features_path = run.table("features")
-    write_csv(features, features_path)
+    write_csv(features, features_path, compression="gzip")
     stored = read_csv(spark, features_path, schemas.FEATURES)
     log.info("correlations with stress: %s",
              [r.asDict() for r in fx.feature_correlations(stored).collect()])

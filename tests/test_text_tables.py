@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from routewatch.operators.profile import approx_box_stats
 from routewatch.plans import streams
+from routewatch.plans.feature_table import build_feature_table, feature_table
 from routewatch.sources.tables import read_csv, write_csv
 
 
@@ -21,6 +22,12 @@ def test_text_survives_writing_and_reading(spark, tmp_path):
     assert sorted(map(tuple, read_csv(spark, str(tmp_path / "t"), df.schema).collect())) == rows
 
 
+def test_the_feature_job_stores_its_text_compressed(spark, sf0001):
+    stored = build_feature_table(spark, sf0001)
+    assert stored.count() == feature_table(spark, sf0001).count()
+    assert stored.inputFiles() and all(name.endswith(".csv.gz") for name in stored.inputFiles())
+
+
 def test_alerts_stream_from_a_file_and_from_a_folder_of_parts(spark, sf0001, tmp_path):
     table = "forecast_snapshots.parquet"
     os.makedirs(tmp_path / "file")
