@@ -4,6 +4,7 @@ A delivery counts from the day it arrives until a later version of its transacti
 it. So each transaction is a short list of versions with the days they are valid for, and one
 pass over these covers all days: every statistic gets the day as a further key. The tables
 of statistics have one row per day and cell, so they stay small for a limited number of days.
+A version counts on many days, so what does not depend on the day is worked out before.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from routewatch.config import DEFAULT, RiskConfig
+from routewatch.config import DEFAULT, RISK_LEVELS, RiskConfig
+from routewatch.functions.draws import keyed_uniform
 from routewatch.functions.numeric import min_max_norm, round9
 from routewatch.functions.text import normalise_channel
 from routewatch.operators import forecast as fo
 from routewatch.operators import stress as st
+from routewatch.operators.assign import weighted_assign
 from routewatch.operators.running import counted_quantiles
 from routewatch.session import RunFolder
 from routewatch.sources.payments import failed_rule
@@ -34,19 +37,33 @@ def valid_versions(raw: DataFrame) -> DataFrame:
     return rows.where(failed_rule(F.col("step"), F.col("type"), F.col("amount")).isNull())
 
 
+def with_draws(spark: SparkSession, versions: DataFrame, label_noise: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
+    """Add each version's timeout draw, and the label it gets in each stress band (``label_High`` and so on)."""
+    intervals = st.label_intervals(spark, label_noise)
+    out = versions.withColumn("timeout_draw", st.timeout_draw(config.draws)).withColumn(
+        "label_draw", keyed_uniform("txn_id", config.draws.label_salt, config.draws.seed))
+    for level in RISK_LEVELS:
+        out = weighted_assign(out, F.lit(level), F.col("label_draw"), intervals, f"label_{level}")
+    return out.drop("label_draw")
+
+
 def on_days(versions: DataFrame, days: list[date]) -> DataFrame:
-    """Every version once for each of the days on which it counts."""
-    counts = F.filter(F.array(*[F.lit(d) for d in days]),
-                      lambda d: (d >= F.col("since")) & (F.col("until").isNull() | (d < F.col("until"))))
-    return versions.withColumn(DAY, F.explode(counts)).drop("since", "until")
+    """Every version (or group of versions) once for each of the days on which it counts."""
+    since, until = F.col("_since"), F.col("_until")
+    counts = F.filter(F.array(*[F.lit(d) for d in days]), lambda d: (d >= since) & (until.isNull() | (d < until)))
+    spans = versions.select(F.col("since").alias("_since"), F.col("until").alias("_until")).distinct().withColumn("_days", counts)
+    found = versions.join(F.broadcast(spans), (F.col("since") == since) & F.col("until").eqNullSafe(until))
+    return found.withColumn(DAY, F.explode("_days")).drop("since", "until", "_since", "_until", "_days")
 
 
-def forecasts(spark: SparkSession, tx: DataFrame, routes: DataFrame, label_noise: DataFrame, run: RunFolder,
+def forecasts(spark: SparkSession, versions: DataFrame, days: list[date], routes: DataFrame, run: RunFolder,
               config: RiskConfig = DEFAULT) -> DataFrame:
-    """The forecast of each day, from its transactions with routes, providers and time features."""
+    """The forecast of each day, from versions with routes, providers, time features and draws."""
     day, cell = Window.partitionBy(DAY), [DAY, "route_id", "time_window"]
-    fine = run.materialize(tx.groupBy(*cell, "provider_id", "hour_risk_weight").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("log_amount").alias("amount")), "day_counts")
+    spans = run.materialize(versions.groupBy(*cell[1:], "provider_id", "hour_risk_weight", "since", "until").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("log_amount").alias("amount")), "span_counts")
+    fine = run.materialize(on_days(spans, days).groupBy(*cell, "provider_id", "hour_risk_weight").agg(
+        F.sum("n").alias("n"), F.sum("amount").alias("amount")), "day_counts")
 
     def scaled(name: str):
         return min_max_norm(F.col(name), F.min(name).over(day), F.max(name).over(day))
@@ -70,9 +87,11 @@ def forecasts(spark: SparkSession, tx: DataFrame, routes: DataFrame, label_noise
     loads = fine.groupBy(DAY, "provider_id", "time_window").agg(F.sum("n").alias("load"))
     loads = run.materialize(loads.select(DAY, "provider_id", "time_window", scaled("load").alias("provider_load_norm")), "day_loads")
 
-    features = tx.join(F.broadcast(groups), [*cell, "hour_risk_weight"]).join(F.broadcast(loads), [DAY, "provider_id", "time_window"])
-    features = st.with_timeouts(features, config.timeout, config.draws)
-    features = features.withColumn("band", st.band_expr(F.col("stress_score"), F.col("high"), F.col("medium")))
-    features = st.with_label(features, st.label_intervals(spark, label_noise), config.draws)
+    features = on_days(versions, days).join(F.broadcast(groups), [*cell, "hour_risk_weight"]).join(F.broadcast(loads), [DAY, "provider_id", "time_window"])
+    features = st.with_timeouts(features, config.timeout, config.draws, F.col("timeout_draw"))
+    band, label = st.band_expr(F.col("stress_score"), F.col("high"), F.col("medium")), F.lit(None).cast("string")
+    for level in RISK_LEVELS:
+        label = F.when(band == level, F.col(f"label_{level}")).otherwise(label)
+    features = features.withColumn("failure_risk", label)
     keys = (DAY, *[k for k, _ in fo.KEY_SOURCES])
     return fo.forecast_rows(fo.signals(fo.fine_sums(features, "failure_risk", (DAY,)), keys, config.rules), keys)

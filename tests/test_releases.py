@@ -5,16 +5,21 @@ from __future__ import annotations
 import dataclasses
 import random
 import shutil
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from routewatch.config import DEFAULT, MODEL_FEATURES
+from routewatch.operators import daily
 from routewatch.operators import models as md
+from routewatch.operators import stress as st
 from routewatch.plans import forecasting, training
 from routewatch.plans.forecasting_sql import FORECAST_ROUTE_RISK
+from routewatch.plans.inputs import config_tables, routed
 from routewatch.sources.forecasts import read_forecast_file
 from routewatch.sources.releases import Releases
+from routewatch.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 
@@ -36,6 +41,18 @@ def test_unfinished_releases_are_not_seen(spark, tmp_path):
     assert kept.all() == [first, second] and kept.latest() == second
 
 
+def test_draws_are_made_once_however_many_days_a_payment_counts(spark, sf0001):
+    raw, cfg = read_table(spark, sf0001, "payments"), config_tables(spark, sf0001)
+    versions = daily.with_draws(spark, routed(spark, daily.valid_versions(raw), cfg), cfg.label_noise).cache()
+    banded = st.with_timeouts(versions.withColumn("band", F.lit("High")).withColumn("stress_score", F.lit(0.5)))
+    banded = st.with_label(banded, st.label_intervals(spark, cfg.label_noise))
+    again = st.with_timeouts(banded.withColumnRenamed("timeout_rate", "before"), z=F.col("timeout_draw"))
+    assert versions.count() and not again.where("timeout_rate != before or not (failure_risk <=> label_High)").count()
+    days = [date(2024, 1, 5), date(2024, 1, 9)]
+    counts = {r[0]: r[1] for r in daily.on_days(versions, days).groupBy(daily.DAY).count().collect()}
+    assert counts == {d: versions.where((F.col("since") <= d) & (F.col("until").isNull() | (F.col("until") > d))).count() for d in days}
+
+
 def test_daily_forecasts_extend_their_history(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(forecasting, "DAYS_AT_ONCE", 5)
     early, history = str(tmp_path / "early"), str(tmp_path / "history")
