@@ -12,7 +12,8 @@ Ids take two bytes each, which suits vocabularies of up to 65,536 tokens; a larg
 error. Null and empty texts are only a separator. The last sequence of each task is filled up
 with separators. Shards are written under a temporary name and then renamed, so a repeated
 task leaves the same file. Until then the ids are kept and moved in compressed form, since the
-sequences are on disk several times while they are put in order.
+sequences are on disk several times while they are put in order. A sequence is short, so it
+compresses better with a dictionary: ids of some documents, which its phrases can refer to.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ from routewatch.session import RunFolder
 LENGTH = 1024
 PER_SHARD = 4096
 SEPARATOR = 50256
+#: Documents that the dictionary is taken from, and the characters of each, at most.
+EXAMPLES, EXAMPLE_LENGTH = 250, 2_000
+#: Level of compression.
+LEVEL = 6
 
 
 def permute(numbers: np.ndarray, count: int, key: int, rounds: int = 6) -> np.ndarray:
@@ -60,17 +65,33 @@ def library_encoder(ranks_text: bytes) -> Callable[[str], bytes]:
     return lambda text: encode(text, disallowed_special=()).astype("<u2").tobytes()
 
 
-def sequences(docs: DataFrame, ranks_text: bytes, length: int = LENGTH) -> DataFrame:
-    """Numbered sequences: number, doc_ids (in order), n_tokens and ``packed``, the ids (little-endian, 16 bits each) compressed."""
+def dictionary(docs: DataFrame, ranks_text: bytes) -> bytes:
+    """Ids of a few documents, for compressing the sequences of all."""
+    some = docs.select(F.substring("text", 1, EXAMPLE_LENGTH).alias("text")).where("text != ''").limit(EXAMPLES).collect()
+    return b"".join(map(library_encoder(ranks_text), (r["text"] for r in some)))
+
+
+def _shared(examples: bytes) -> zstandard.ZstdCompressionDict | None:
+    return zstandard.ZstdCompressionDict(examples, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if examples else None
+
+
+def sequences(docs: DataFrame, ranks_text: bytes, length: int = LENGTH, examples: bytes = b"") -> DataFrame:
+    """Numbered sequences: number, doc_ids (in order), n_tokens and ``packed``, the ids (little-endian, 16 bits each) compressed.
+
+    ``examples`` is the ``dictionary`` to compress with, which ``write_shards`` then needs too.
+    """
     from pyspark import TaskContext
 
     end, full = SEPARATOR.to_bytes(2, "little"), 2 * length
-    shared = docs.sparkSession.sparkContext.broadcast(ranks_text)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks_text, examples))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, place = TaskContext.get().partitionId(), 0
-        begun, owners, encode = b"", [], library_encoder(shared.value)
-        pack = zstandard.ZstdCompressor(1).compress
+        begun, owners, encode = b"", [], library_encoder(shared.value[0])
+        known = _shared(shared.value[1])
+        if known:
+            known.precompute_compress(level=LEVEL)
+        pack = zstandard.ZstdCompressor(LEVEL, dict_data=known).compress
         columns = ["task", "place", "doc_ids", "n_tokens", "packed"]
         for batch in batches:
             rows = []
@@ -98,9 +119,9 @@ def sequences(docs: DataFrame, ranks_text: bytes, length: int = LENGTH) -> DataF
         (F.col("first") + F.col("place")).alias("number"), "doc_ids", "n_tokens", "packed")
 
 
-def write_shards(rows: DataFrame, path: str, key: int = 1, per_shard: int = PER_SHARD) -> DataFrame:
+def write_shards(rows: DataFrame, path: str, key: int = 1, per_shard: int = PER_SHARD, examples: bytes = b"") -> DataFrame:
     """Write numbered sequences into shards under ``path``; per sequence its slot, shard and record."""
-    count = rows.count()
+    count, shared = rows.count(), rows.sparkSession.sparkContext.broadcast(examples)
 
     @F.pandas_udf("long")
     def slot(numbers: pd.Series) -> pd.Series:
@@ -113,7 +134,7 @@ def write_shards(rows: DataFrame, path: str, key: int = 1, per_shard: int = PER_
 
         store, folder = fs.FileSystem.from_uri(path)
         store.create_dir(folder, recursive=True)
-        unpack = zstandard.ZstdDecompressor().decompress
+        unpack = zstandard.ZstdDecompressor(dict_data=_shared(shared.value)).decompress
         shard = out = None
         name = lambda s: f"{folder}/shard-{s:08d}.bin"
 
@@ -152,5 +173,7 @@ def read_slots(path: str, first: int, count: int, length: int = LENGTH, per_shar
 
 def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as training shards; the place of each sequence and the documents in it."""
-    rows = sequences(tables.read(spark, data_dir, "documents"), bpe.read_ranks())
-    return write_shards(rows, RunFolder(spark, "training-shards").path)
+    docs, ranks_text = tables.read(spark, data_dir, "documents"), bpe.read_ranks()
+    examples = dictionary(docs, ranks_text)
+    rows = sequences(docs, ranks_text, examples=examples)
+    return write_shards(rows, RunFolder(spark, "training-shards").path, examples=examples)

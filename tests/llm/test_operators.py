@@ -281,6 +281,19 @@ def test_sequences_are_kept_compressed_until_they_are_written(spark, docs):
     assert sum(kept) < 0.8 * 2 * training_order.LENGTH * len(kept)
 
 
+def test_a_dictionary_makes_sequences_smaller_and_changes_no_shard(spark, docs, tmp_path):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    raw, size, shards = bpe.read_ranks(), {}, {}
+    for examples in (b"", training_order.dictionary(docs, raw)):
+        rows, path = training_order.sequences(docs, raw, 64, examples), str(tmp_path / str(len(size)))
+        index = training_order.write_shards(rows, path, per_shard=100, examples=examples)
+        size[path] = rows.selectExpr("sum(length(packed))").first()[0]
+        shards[path] = [s.tolist() for s in training_order.read_slots(path, 0, index.count(), 64, 100)]
+    (plain, small), (one, other) = size.values(), shards.values()
+    assert small < 0.9 * plain and one == other
+
+
 def test_page_text_leaves_out_template_and_reader_comments(spark):
     page = ("<html><head><title>t</title></head><body><nav>Menu</nav><div class='x'>Best site</div>{}"
             "<div class='comments'><p>Nice!</p></div><form>Name</form><script>var a='</p>';</script></body>")
